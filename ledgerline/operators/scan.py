@@ -106,7 +106,11 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     w_b = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
     buckets = buckets.select(*part, *[fn(F.col(f"_sum{i}"), w_b).alias(name)
                                       for i, (name, fn) in enumerate(carry)])
-    joined = data.join(buckets, on=part, how="left")
+    # NULL is a key like any other, so the carry-in join is null-safe.
+    carry_cols = [c for c in buckets.columns if c not in part]
+    renamed = buckets.select(*[F.col(c).alias(f"_bk{i}") for i, c in enumerate(part)], *carry_cols)
+    cond = [F.col(c).eqNullSafe(F.col(f"_bk{i}")) for i, c in enumerate(part)]
+    joined = data.join(renamed, cond, "left")
     out = joined.select(*df.columns, *[
         fn(F.col(f"_in{i}"), F.col(f"_carry{i}")).alias(name)
         for i, (name, fn) in enumerate(combine)])
