@@ -233,9 +233,9 @@ def customer_order_intervals(orders: DataFrame, day_buckets: int = 86400) -> Dat
     out = ordered_scan(base, ["customer_id"], ["order_date", "order_id"],
                        time_bucket("order_date", day_buckets), [Scan("_prev", "prev", prev)])
     secs = F.unix_micros(F.col("order_date").cast("timestamp")) - \
-        F.unix_micros(F.col("_prev.d").cast("timestamp"))
+        F.unix_micros(F.col("_prev.v.d").cast("timestamp"))
     return out.select("order_id", "customer_id", "order_date",
-                      F.col("_prev.id").alias("prev_order_id"), F.col("_prev.d").alias("prev_order_date"),
+                      F.col("_prev.v.id").alias("prev_order_id"), F.col("_prev.v.d").alias("prev_order_date"),
                       (secs / F.lit(86400.0 * 1e6)).alias("days_since"))
 
 

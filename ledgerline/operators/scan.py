@@ -36,7 +36,8 @@ class Scan:
       ``count`` running count of rows through this row (``value`` unused)
       ``max``   maximum non-NULL ``value`` over strictly earlier rows
       ``last``  last non-NULL ``value`` over strictly earlier rows
-      ``prev``  ``value`` of the immediately preceding row (may be NULL)
+      ``prev``  the immediately preceding row's ``value`` boxed as struct ``v``;
+                NULL when there is no preceding row (a NULL value gives {v: NULL})
     """
 
     name: str
@@ -97,7 +98,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
             within.append(F.lag(boxed).over(w_rows).alias(w_in))
             summary.append(F.max_by(boxed, order_struct).alias(s_col))
             carry.append((c_col, lambda col, w: F.lag(col).over(w)))
-            combine.append((s.name, lambda a, c: F.coalesce(a, c)["v"]))
+            combine.append((s.name, lambda a, c: F.coalesce(a, c)))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
 
