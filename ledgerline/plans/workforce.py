@@ -202,3 +202,25 @@ def call_latency_by_routine(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replayed deliveries per routine."""
     return call_ops.duplicate_call_report(read_table(spark, data_dir, "call_log"))
+
+
+STAFF_VIEW = "ledgerline_staff"
+PAYROLL_VIEW = "ledgerline_payroll"
+
+
+def sql_function_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the routines as SQL functions and call them from one SQL query.
+
+    One row per staff member: total_cmp and fun_name of the member, with the
+    table-wide median, modes and vowel counts alongside.
+    """
+    from ledgerline.functions.sql_registry import register_sql_functions
+
+    read_table(spark, data_dir, "staff").createOrReplaceTempView(STAFF_VIEW)
+    read_table(spark, data_dir, "payroll").createOrReplaceTempView(PAYROLL_VIEW)
+    register_sql_functions(spark, STAFF_VIEW, PAYROLL_VIEW)
+    return spark.sql(f"""
+        SELECT id, total_cmp(id) AS total, fun_name(id) AS formatted,
+               my_median() AS median_salary, my_mode() AS salary_modes,
+               vowel_cnt('name') AS name_vowels, vowel_cnt('JOB') AS job_vowels
+        FROM {STAFF_VIEW}""")
