@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.pay import BONUS_SHARE, COMBINED_SHARE, COMM_SHARE
+from ledgerline.session import ship_python_code
 
 # Rating -> (salary increase, bonus increase, commission-rate factor).
 RATING_RULES = {
@@ -90,6 +91,7 @@ def apply_rating_raises(calls: DataFrame, payroll: DataFrame) -> DataFrame:
 
     Returns the outcome columns plus the call context needed for auditing.
     """
+    ship_python_code()
     stored = payroll.select("empno", F.col("salary").alias("s0"), F.col("bonus").alias("b0"),
                             F.col("comm").alias("c0"), F.lit(True).alias("_known"))
     base = calls.select("seq", "empno", "rating", "received_at", "user_name", "client_ip", "client_host")

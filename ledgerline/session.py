@@ -57,3 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return f"{shared_dir(spark)}/ledgerline/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions used inside tasks (the pandas folds and stream state handlers)
+    are pickled by value together with their module globals, so executors
+    need only PySpark, pandas and pyarrow.
+    """
+    import ledgerline
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(ledgerline)
