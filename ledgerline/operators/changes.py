@@ -257,7 +257,8 @@ def apply_pay_changes(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame,
     s1 = s1.withColumn("status", status)
     writes = F.when((F.col("status") == "applied") & (ins | upd), F.struct("salary", "bonus", "comm"))
     s2 = ordered_scan(s1, ["empno"], ["seq"], seq_bucket("seq", SEQ_BUCKET), [Scan("_before", "last", writes)])
-    s2 = s2.withColumn("_before", F.coalesce("_before", "_initial"))
+    # Outcomes, audit rows and the final table all derive from this scan: cut lineage once.
+    s2 = s2.withColumn("_before", F.coalesce("_before", "_initial")).checkpoint()
     unkeyed = c.filter(F.col("empno").isNull()).withColumn(
         "status", F.when(ins & ~F.col("_ok"), "pay_rule").when(ins, "missing_key").otherwise("not_found"))
     err = F.when(F.col("status") == "pay_rule", F.lit(PAY_RULE_ERROR)).cast("int")
@@ -329,7 +330,7 @@ def apply_education_updates(calls: DataFrame, payroll: DataFrame) -> tuple[DataF
               .when(current.isNotNull() & (F.col("_level") < current), "cannot_reduce")
               .when(~F.col("_pay_ok"), "pay_rule")
               .otherwise("applied"))
-    judged = scanned.withColumn("old_level", current.cast("int")).withColumn("status", status)
+    judged = scanned.withColumn("old_level", current.cast("int")).withColumn("status", status).checkpoint()
     found = judged.select("seq", "empno", "status", "old_level",
                           F.when(F.col("status") == "applied", F.col("_level")).cast("int").alias("new_level"))
     missing = j.filter(F.col("_known").isNull()).select(
