@@ -15,6 +15,9 @@ from ledgerline.operators.orders import REVENUE_TYPE, known_order_items, order_t
 # log2 of the HLL register count: relative standard error about 1.04 / 2**(k/2),
 # 0.4% at 16. Small sets stay in the sketch's exact list mode.
 HLL_LG_K = 16
+# Per (product, year) sketches are many; 2**14 registers keep each small while
+# the error (0.8%) stays far inside a 5% bound.
+HLL_LG_K_MANY = 14
 
 
 def approx_distinct_buyers_by_month(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -24,7 +27,7 @@ def approx_distinct_buyers_by_month(orders: DataFrame, lg_k: int = HLL_LG_K) ->
 
 
 def approx_category_reach(orders: DataFrame, items: DataFrame, products: DataFrame,
-                          lg_k: int = HLL_LG_K) -> DataFrame:
+                          lg_k: int = HLL_LG_K_MANY) -> DataFrame:
     """Item rows and estimated distinct customers per (category, order year).
 
     Rows are first reduced to one sketch per (product, year), so the join with
@@ -65,7 +68,7 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
                     (F.col("rows") / F.lit(float(n) if n else 1.0)).alias("share")))
 
 
-def product_pairs_in_orders(items: DataFrame, k: int = 100, start_products: int = 256) -> DataFrame:
+def product_pairs_in_orders(items: DataFrame, k: int = 100, start_products: int = 1024) -> DataFrame:
     """The k product pairs found together in the most orders (ties by ids).
 
     Exact top-k with pruning: a pair is in at most min(orders of a, orders of b)

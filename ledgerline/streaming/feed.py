@@ -44,8 +44,12 @@ class FeedReplay:
         return written
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed feed as a stream (recursive over slice folders)."""
+def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
+    """The landed feed as a stream (recursive over slice folders).
+
+    Stateful jobs pay a fixed cost per key touched in a micro-batch, so fewer,
+    larger batches are cheaper; ``files_per_batch`` sets the batch size.
+    """
     return (spark.readStream.schema(CALL_LOG_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
