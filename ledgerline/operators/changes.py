@@ -286,17 +286,10 @@ def apply_pay_changes(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame,
 
 def keyed_pay_update(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame]:
     """pay_update calls by key, no rule checks, the highest seq winning -> (changes, new payroll)."""
-    last = (calls.filter(F.col("empno").isNotNull())
-            .groupBy("empno").agg(F.max_by(F.struct("seq", "salary", "bonus", "comm"), "seq").alias("w")))
-    old = payroll.select("empno", F.col("salary").alias("old_salary"), F.col("bonus").alias("old_bonus"),
-                         F.col("comm").alias("old_comm"))
-    changes = last.join(old, "empno").select(
-        "empno", F.col("w.seq").alias("seq"), "old_salary", "old_bonus", "old_comm",
-        F.col("w.salary").alias("new_salary"), F.col("w.bonus").alias("new_bonus"),
-        F.col("w.comm").alias("new_comm"))
-    new_payroll = payroll.join(last, "empno", "left").select(
-        "empno", "edlevel", *[F.when(F.col("w").isNotNull(), F.col(f"w.{c}")).otherwise(F.col(c)).alias(c)
-                              for c in ("salary", "bonus", "comm")])
+    from ledgerline.operators.tables import keyed_update
+
+    new_payroll, changes = keyed_update(payroll, calls.select("seq", "empno", "salary", "bonus", "comm"),
+                                        ["empno"], ["salary", "bonus", "comm"])
     return changes, new_payroll
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import hierarchy as hier
 from ledgerline.operators import integrity as integ
 from ledgerline.operators.orders import order_totals
+from ledgerline.operators.tables import cascade_delete, widen_column
 from ledgerline.schema import LOAD_ORDER, SPECS
 from ledgerline.session import run_dir, shared_dir
 from ledgerline.sources.calls import read_calls
@@ -219,20 +220,18 @@ def typed_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_name_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names over 50 characters; when none, staff is written with the narrower declared width."""
     staff = read_table(spark, data_dir, "staff")
-    too_long = integ.long_names(staff, 50)
-    if too_long.isEmpty():
+    new_spec, too_long = widen_column(staff, SPECS["staff"], "name", 50)
+    if new_spec is not None:
         out = run_dir(spark, "staff_name_width_check")
-        staff.withMetadata("name", {"__CHAR_VARCHAR_TYPE_STRING": "varchar(50)", "max_length": 50}) \
-            .write.parquet(f"{out}/staff")
+        staff.withMetadata("name", {"max_length": new_spec.widths["name"]}).write.parquet(f"{out}/staff")
     return too_long
 
 
 def customer_removal_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove customers named by remove_customer calls with their orders and items."""
-    ids = read_calls(spark, data_dir, "remove_customer")
-    split = integ.cascade_remove_customers(read_table(spark, data_dir, "customers"),
-                                           read_table(spark, data_dir, "customer_orders"),
-                                           read_table(spark, data_dir, "order_items"), ids)
+    ids = read_calls(spark, data_dir, "remove_customer").select("customer_id")
+    tables = {t: read_table(spark, data_dir, t) for t in ("customers", "customer_orders", "order_items")}
+    split = cascade_delete(tables, "customers", ids)
     out = run_dir(spark, "customer_removal_cascade")
     rows = []
     for name, (removed, kept) in split.items():

@@ -112,3 +112,21 @@ def test_dump_loader_odd_lines(spark):
     assert reasons == ["not_an_insert", "unknown_table", "value_count"]
     c = {r["table_name"]: (r["lines_read"], r["rows_loaded"], r["rows_rejected"]) for r in counts.collect()}
     assert c["customers"] == (1, 1, 0) and c["customer_orders"] == (2, 1, 1)
+
+
+def test_cascade_from_regions_leaves_no_orphans(spark, small_dir):
+    from ledgerline.operators.integrity import foreign_key_findings
+    from ledgerline.operators.tables import cascade_delete
+    from ledgerline.schema import LOAD_ORDER
+    from ledgerline.sources.tables import read_table
+
+    tables = {t: read_table(spark, small_dir, t) for t in LOAD_ORDER}
+    before = {(r[0], r[1], r[2]) for r in foreign_key_findings(tables).collect()}
+    split = cascade_delete(tables, "regions", spark.createDataFrame([(1,), (2,)], "region_id long"))
+    assert set(split) == {"regions", "countries", "warehouses", "inventories"}
+    after_tables = dict(tables)
+    for name, (removed, kept) in split.items():
+        assert removed.count() + kept.count() == tables[name].count()
+        after_tables[name] = kept
+    after = {(r[0], r[1], r[2]) for r in foreign_key_findings(after_tables).collect()}
+    assert after <= before
