@@ -24,22 +24,30 @@ class FeedReplay:
     def __init__(self, calls: DataFrame, folder: str, slices: int = 8):
         self.folder = folder
         self.slices = slices
-        self._rows = calls.withColumn("_pos", F.monotonically_increasing_id())
-        cuts = self._rows.approxQuantile("_pos", [i / slices for i in range(1, slices)], 0.001)
-        self._bounds = [None, *cuts, None]
+        # A row's stored position: rows before it in earlier input partitions plus
+        # its index within its own partition. Only one count per input partition
+        # reaches the driver.
+        rows = (calls.withColumn("_part", F.spark_partition_id())
+                .withColumn("_mono", F.monotonically_increasing_id()))
+        counts = sorted((r[0], r[1]) for r in rows.groupBy("_part").count().collect())
+        offsets, total = {}, 0
+        for part, n in counts:
+            offsets[part] = total
+            total += n
+        offset = F.lit(0).cast("long")
+        for part, start in offsets.items():
+            offset = F.when(F.col("_part") == part, F.lit(start)).otherwise(offset)
+        position = offset + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+        self._rows = rows.withColumn("_pos", position) \
+            .withColumn("_slice", F.floor(F.col("_pos") * slices / F.lit(max(total, 1))).cast("int"))
 
     def land(self, first: int = 0, count: int | None = None) -> list[str]:
         last = self.slices if count is None else min(self.slices, first + count)
         written = []
         for i in range(first, last):
-            lo, hi = self._bounds[i], self._bounds[i + 1]
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("_pos") > F.lit(lo))
-            if hi is not None:
-                cond = cond & (F.col("_pos") <= F.lit(hi))
             path = f"{self.folder}/slice-{i:05d}"
-            self._rows.filter(cond).coalesce(1).sortWithinPartitions("_pos").drop("_pos").write.parquet(path)
+            (self._rows.filter(F.col("_slice") == i).coalesce(1).sortWithinPartitions("_pos")
+             .drop("_part", "_mono", "_pos", "_slice").write.parquet(path))
             written.append(path)
         return written
 
