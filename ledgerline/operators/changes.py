@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.pay import PAY_RULE_ERROR, pay_rule_ok
 from ledgerline.functions.text import plain_number, title_case_word
 from ledgerline.operators.scan import Scan, ordered_scan, seq_bucket
+from ledgerline.operators.tables import assign_identity
 from ledgerline.operators.staff import HIRE_BAD_JOB, INSERT_BAD_JOB, commission_rate, commissioned, job_is_valid
 from ledgerline.schema import SPECS
 
@@ -36,20 +37,6 @@ AUDIT_MESSAGE = "Valid data supplied"
 EDUCATION_LEVELS = {"H": 16, "C": 19, "U": 20, "M": 23, "P": 25}
 
 
-def _max_or_zero(df: DataFrame, col: str) -> int:
-    return df.agg(F.max(col)).first()[0] or 0
-
-
-def number_in_seq_order(df: DataFrame, name: str = "ordinal") -> DataFrame:
-    """Number rows 1, 2, ... in ``seq`` order without gaps.
-
-    A running count split by ``seq`` range: each range is numbered by its own
-    window task and offset by the counts of all earlier ranges, so the
-    numbering never funnels the table through one task.
-    """
-    return ordered_scan(df, [], ["seq"], seq_bucket("seq", SEQ_BUCKET), [Scan(name, "count")])
-
-
 def _key_flags(table: DataFrame, key: str, as_name: str) -> DataFrame:
     return table.select(F.col(key).alias(as_name), F.lit(True).alias("_known")).dropDuplicates([as_name])
 
@@ -61,11 +48,11 @@ def add_orders(calls: DataFrame, orders: DataFrame, customers: DataFrame, employ
                salesman: int = ORDER_SALESMAN) -> tuple[DataFrame, DataFrame]:
     """add_order calls -> (outcomes, new order rows).
 
-    Accepted calls get ids max(order_id) + 1, + 2, ... in seq order; a call
+    Accepted calls get ids max(order_id) + 1, + 2, ... in seq order
+    (``assign_identity``); a call
     for a NULL or unknown customer is 'unknown_customer', and every call is
     'unknown_salesman' when the fixed salesman does not exist.
     """
-    top = _max_or_zero(orders, "order_id")
     has_salesman = not employees.filter(F.col("employee_id") == salesman).isEmpty()
     j = calls.select("seq", "customer_id", "requested_at").join(
         _key_flags(customers, "customer_id", "customer_id"), "customer_id", "left")
@@ -74,8 +61,8 @@ def add_orders(calls: DataFrame, orders: DataFrame, customers: DataFrame, employ
               .otherwise(F.lit("applied")))
     judged = j.select("seq", "customer_id", status.alias("status"),
                       F.col("requested_at").cast("timestamp_ntz").alias("order_date"))
-    applied = number_in_seq_order(judged.filter(F.col("status") == "applied"))
-    ids = applied.select("seq", (F.lit(top) + F.col("ordinal")).cast("long").alias("new_order_id"))
+    accepted = judged.filter(F.col("status") == "applied").select("seq", F.lit(None).cast("long").alias("new_order_id"))
+    ids = assign_identity(accepted, "new_order_id", orders.select(F.col("order_id").alias("new_order_id")))
     outcomes = judged.join(ids, "seq", "left").select("seq", "customer_id", "status", "new_order_id", "order_date")
     new_rows = outcomes.filter(F.col("status") == "applied").select(
         F.col("new_order_id").alias("order_id"), "customer_id", F.lit(ORDER_STATUS).alias("status"),
@@ -93,12 +80,11 @@ def hire_staff(calls: DataFrame, staff: DataFrame) -> tuple[DataFrame, DataFrame
     -20001; a NULL job is accepted. Accepted calls get ids max(id) + 10, + 20,
     ... in seq order and a title-cased job, department 90 and one year.
     """
-    top = _max_or_zero(staff, "id")
     ok = job_is_valid(F.col("job"))
     judged = calls.select("seq", "name", "job", "salary", "comm",
                           F.when(ok, "applied").otherwise("invalid_job").alias("status"))
-    applied = number_in_seq_order(judged.filter(F.col("status") == "applied"))
-    ids = applied.select("seq", (F.lit(top) + F.col("ordinal") * HIRE_ID_STEP).cast("long").alias("new_id"))
+    accepted = judged.filter(F.col("status") == "applied").select("seq", F.lit(None).cast("long").alias("new_id"))
+    ids = assign_identity(accepted, "new_id", staff.select(F.col("id").alias("new_id")), step=HIRE_ID_STEP)
     out = judged.join(ids, "seq", "left")
     applied_col = F.col("status") == "applied"
     outcomes = out.select("seq", "status",

@@ -41,6 +41,16 @@ def keyed_update(table: DataFrame, updates: DataFrame, key: list[str], columns:
     return new_table, changes
 
 
+def number_in_seq_order(df: DataFrame, name: str = "ordinal", order: str = "seq") -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` without gaps.
+
+    A running count split by ``order`` range: each range is numbered by its own
+    window task and offset by the counts of all earlier ranges, so the
+    numbering never funnels the table through one task.
+    """
+    return ordered_scan(df, [], [order], seq_bucket(order), [Scan(name, "count")])
+
+
 def assign_identity(rows: DataFrame, id_col: str, existing: DataFrame, step: int = 1,
                     order: str = "seq") -> DataFrame:
     """Keep supplied ids; number the rest above every stored or supplied id.
@@ -52,7 +62,7 @@ def assign_identity(rows: DataFrame, id_col: str, existing: DataFrame, step: int
     top = existing.select(F.col(id_col).alias("_id")).unionByName(rows.select(F.col(id_col).alias("_id"))) \
         .agg(F.max("_id")).first()[0] or 0
     missing = rows.filter(F.col(id_col).isNull())
-    numbered = ordered_scan(missing, [], [order], seq_bucket(order), [Scan("_n", "count")])
+    numbered = number_in_seq_order(missing, "_n", order)
     numbered = numbered.withColumn(id_col, (F.lit(top) + F.col("_n") * step).cast("long")).drop("_n")
     return rows.filter(F.col(id_col).isNotNull()).unionByName(numbered.select(*rows.columns))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import changes as ch
 from ledgerline.operators.raises import apply_rating_raises, payroll_after_raises
 from ledgerline.operators.scan import Scan, ordered_scan, seq_bucket
+from ledgerline.operators.tables import append_rows
 from ledgerline.schema import SPECS
 from ledgerline.session import run_dir, shared_dir
 from ledgerline.sources.calls import read_calls
@@ -112,7 +113,7 @@ def add_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = written.filter(F.col("status") == "applied").select(
         F.col("new_order_id").alias("order_id"), "customer_id", F.lit(ch.ORDER_STATUS).alias("status"),
         F.lit(ch.ORDER_SALESMAN).cast("long").alias("salesman_id"), "order_date")
-    orders.unionByName(new_rows).write.parquet(f"{out}/customer_orders")
+    append_rows(orders, new_rows).write.parquet(f"{out}/customer_orders")
     return written
 
 
@@ -121,7 +122,7 @@ def _hire(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, Data
     outcomes, new_rows = ch.hire_staff(read_calls(spark, data_dir, "staff_add"), staff)
     written = _write_read(spark, outcomes, f"{out}/outcomes")
     hired = _write_read(spark, new_rows, f"{out}/hired")
-    return written, staff.unionByName(hired)
+    return written, append_rows(staff, hired)
 
 
 def staff_hiring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def staff_insert_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes, inserted, audit = ch.guard_staff_inserts(read_calls(spark, data_dir, "staff_insert"), staff)
     out = run_dir(spark, "staff_insert_guard")
     written = _write_read(spark, outcomes, f"{out}/outcomes")
-    staff.unionByName(inserted).write.parquet(f"{out}/staff")
+    append_rows(staff, inserted).write.parquet(f"{out}/staff")
     audit.write.mode("append").parquet(f"{out}/staff_audit")
     return written
 

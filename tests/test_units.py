@@ -59,7 +59,7 @@ def test_ordered_scan_equals_plain_window(spark, width):
 
 
 def test_numbering_is_gap_free_and_partition_independent(spark):
-    from ledgerline.operators.changes import number_in_seq_order
+    from ledgerline.operators.tables import number_in_seq_order
 
     df = spark.createDataFrame([(s,) for s in range(5, 100000, 7)], "seq long")
     for parts in (1, 13):
