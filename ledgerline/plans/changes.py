@@ -79,6 +79,22 @@ SELECT j.seq, j.customer_id, j.status,
 FROM j LEFT JOIN n ON n.seq = j.seq
 """
 
+STAFF_PACKAGE_SESSION_SQL = """
+WITH c AS (SELECT DISTINCT seq, name, job, salary, comm FROM call_log WHERE routine = 'staff_add'),
+     j AS (SELECT *, coalesce(upper(job) IN ('SALES', 'CLERK', 'MGR', 'PREZ'), true) AS ok FROM c),
+     n AS (SELECT seq, ROW_NUMBER() OVER (ORDER BY seq) AS k FROM j WHERE ok),
+     h AS (SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM staff) + 10 * n.k AS BIGINT) AS id,
+                  upper(substr(job, 1, 1)) || lower(substr(job, 2)) AS job, salary, comm
+           FROM j JOIN n ON n.seq = j.seq),
+     r AS (SELECT id, job, salary,
+                  CAST(CASE WHEN upper(job) IN ('MGR', 'CLERK', 'SALES', 'PREZ')
+                            THEN ROUND(salary * CASE upper(job) WHEN 'MGR' THEN 0.2 WHEN 'CLERK' THEN 0.1
+                                                 WHEN 'SALES' THEN 0.3 WHEN 'PREZ' THEN 0.5 END, 2)
+                            ELSE comm END AS DECIMAL(9,2)) AS comm
+           FROM h)
+SELECT id, job, salary, comm, CAST(salary + comm AS DECIMAL(10,2)) AS total FROM r
+"""
+
 COMM_CHANGE_AUDIT_SQL = """
 WITH c AS (SELECT DISTINCT seq, staff_id, comm AS newcomm FROM call_log WHERE routine = 'comm_update'),
      k AS (SELECT c.*, s.comm AS stored, s.id IS NOT NULL AS known FROM c LEFT JOIN staff s ON s.id = c.staff_id),

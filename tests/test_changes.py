@@ -13,6 +13,7 @@ SQL_CASES = [
     (plans.staff_hiring, plans.STAFF_HIRING_SQL),
     (plans.add_orders_batch, plans.ADD_ORDERS_BATCH_SQL),
     (plans.comm_change_audit, plans.COMM_CHANGE_AUDIT_SQL),
+    (plans.staff_package_session, plans.STAFF_PACKAGE_SESSION_SQL),
 ]
 
 
