@@ -70,33 +70,39 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     w_rows = Window.partitionBy(*part).orderBy(*ordering)
     order_struct = F.struct(*ordering)
 
+    # Each bucket's summary is read off the windowed row that is last in the
+    # bucket, so the summary aggregate sits on the window output: both branches
+    # share one exchange, and the input is computed once.
+    def at_last(expr: Column) -> Column:
+        return F.max_by(expr, order_struct)
+
     within, summary, carry, combine = [], [], [], []
     for i, s in enumerate(scans):
         w_in, s_col, c_col = f"_in{i}", f"_sum{i}", f"_carry{i}"
         if s.kind == "sum":
             within.append(F.sum(s.value).over(w_rows.rowsBetween(*THROUGH)).alias(w_in))
-            summary.append(F.sum(s.value).alias(s_col))
+            summary.append(at_last(F.col(w_in)).alias(s_col))
             carry.append((c_col, lambda col, w: F.sum(col).over(w.rowsBetween(*BEFORE))))
             combine.append((s.name, lambda a, c: F.coalesce(a, F.lit(0)) + F.coalesce(c, F.lit(0))))
         elif s.kind == "count":
             within.append(F.count(F.lit(1)).over(w_rows.rowsBetween(*THROUGH)).alias(w_in))
-            summary.append(F.count(F.lit(1)).alias(s_col))
+            summary.append(at_last(F.col(w_in)).alias(s_col))
             carry.append((c_col, lambda col, w: F.sum(col).over(w.rowsBetween(*BEFORE))))
             combine.append((s.name, lambda a, c: a + F.coalesce(c, F.lit(0))))
         elif s.kind == "max":
             within.append(F.max(s.value).over(w_rows.rowsBetween(*BEFORE)).alias(w_in))
-            summary.append(F.max(s.value).alias(s_col))
+            summary.append(F.greatest(at_last(F.col(w_in)), at_last(s.value)).alias(s_col))
             carry.append((c_col, lambda col, w: F.max(col).over(w.rowsBetween(*BEFORE))))
             combine.append((s.name, lambda a, c: F.greatest(a, c)))
         elif s.kind == "last":
             within.append(F.last(s.value, ignorenulls=True).over(w_rows.rowsBetween(*BEFORE)).alias(w_in))
-            summary.append(F.max_by(s.value, F.when(s.value.isNotNull(), order_struct)).alias(s_col))
+            summary.append(F.coalesce(at_last(s.value), at_last(F.col(w_in))).alias(s_col))
             carry.append((c_col, lambda col, w: F.last(col, ignorenulls=True).over(w.rowsBetween(*BEFORE))))
             combine.append((s.name, lambda a, c: F.coalesce(a, c)))
         elif s.kind == "prev":
             boxed = F.struct(s.value.alias("v"))
             within.append(F.lag(boxed).over(w_rows).alias(w_in))
-            summary.append(F.max_by(boxed, order_struct).alias(s_col))
+            summary.append(at_last(F.struct(boxed.alias("box"), F.col(w_in).alias("prev")))["box"].alias(s_col))
             carry.append((c_col, lambda col, w: F.lag(col).over(w)))
             combine.append((s.name, lambda a, c: F.coalesce(a, c)))
         else:

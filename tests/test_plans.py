@@ -34,3 +34,11 @@ def test_order_items_shuffled_once_for_order_totals(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _physical(orders.orders_without_items(spark, small_dir))
     assert "ReadSchema: struct<order_id:bigint>" in plan
+
+
+def test_ordered_scan_computes_its_input_once(spark, small_dir):
+    df = orders.customer_running_spend(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    # The per-bucket summaries read the windowed rows, so the data exchange is reused, not recomputed.
+    assert "ReusedExchange" in final
