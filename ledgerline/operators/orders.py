@@ -5,9 +5,11 @@ quantity x unit_price over its *distinct* item rows (an exactly repeated row
 counts once, two different rows with the same item id both count); an order
 without items totals 0; items naming no known order are ignored.
 
-Plan shape: item rows are hash-partitioned once by ``order_id``; the
-de-duplication and the per-order sum then run without another exchange, and
-the join with the order headers reuses that partitioning.
+Plan shape: repeated item rows are removed by a hash aggregate on all item
+columns, with a map-side pass before its shuffle; the per-order sum then has
+its own map-side pass, so its shuffle carries about one row per order. No step
+hashes raw item rows by ``order_id`` alone, so an order with a huge number of
+rows never becomes one task.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ CANONICAL_STATUSES = ("Shipped", "Pending", "Canceled")
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """Item rows with exact repeats removed, hash-partitioned by order_id."""
+    """Item rows with exact repeats removed."""
     cols = ["order_id", "item_id", "product_id", "quantity", "unit_price"]
-    return items.select(*cols).repartition("order_id").dropDuplicates()
+    return items.select(*cols).dropDuplicates()
 
 
 def line_value(q: str = "quantity", p: str = "unit_price") -> Column:
@@ -101,16 +103,16 @@ def monthly_revenue_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def known_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct item rows whose order exists (semi join on the shared partitioning)."""
+    """Distinct item rows whose order exists."""
     return distinct_items(items).join(orders.select("order_id"), "order_id", "left_semi")
 
 
 def product_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per product: distinct orders, quantity and revenue over known orders.
 
-    Items are first folded per (order_id, product_id) inside the order
-    partitioning, then per product with a map-side partial aggregate, so a
-    product on a tenth of all rows does not create a hot task.
+    Items are first folded per (order_id, product_id), then per product, each
+    with a map-side partial aggregate, so a product on a tenth of all rows does
+    not create a hot task.
     """
     per_order = (known_order_items(orders, items)
                  .groupBy("order_id", "product_id")

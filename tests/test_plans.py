@@ -21,14 +21,16 @@ def test_no_python_in_batch_plans(spark, tiny_dir, job):
         assert marker not in plan
 
 
-def test_order_items_shuffled_once_for_order_totals(spark, small_dir):
+def test_order_totals_pre_aggregates_before_each_shuffle(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _physical(orders.order_totals(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # One exchange for the item rows (dedup + sum reuse it) and one for the order headers.
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # Item rows: map-side de-duplication, shuffle, map-side partial sum, shuffle; order headers: one shuffle.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
+    assert "partial_sum" in plan
+    assert "REPARTITION_BY_COL" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
