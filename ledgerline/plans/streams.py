@@ -78,3 +78,11 @@ def stream_add_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda src, snk, ck: jobs.start_add_orders(spark, src, orders, customers, employees, snk, ck))
     out = jobs.read_output(spark, sink, "outcomes")
     return out.select("seq", "customer_id", "status", "new_order_id", "order_date")
+
+
+def stream_payroll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All payroll-changing calls applied continuously per employee, every change validated and audited."""
+    payroll = read_table(spark, data_dir, "payroll")
+    sink = _replay(spark, data_dir, "stream_payroll_changes",
+                   lambda src, snk, ck: jobs.start_payroll_changes(spark, src, payroll, snk, ck))
+    return jobs.read_output(spark, sink, "outcomes")

@@ -147,3 +147,65 @@ def raises(data_dir: str):
                 p.update(salary=ns, bonus=nb, comm=nm)
         out.append((c["seq"], e, st, s, b, m) + new)
     return out
+
+
+def payroll_feed(data_dir: str):
+    """All payroll-changing calls in seq order against one payroll table, each change checked by the pay rule."""
+    payroll = {r["empno"]: dict(r) for r in rows(data_dir, "SELECT * FROM payroll")}
+    outcomes, audit = [], []
+    routines = ["pay_insert", "pay_update", "pay_delete", "update_education_level", "salary"]
+    for c in calls(data_dir, routines):
+        e, r = c["empno"], c["routine"]
+        p = payroll.get(e) if e is not None else None
+        st, before, after_vals, kind = None, None, None, None
+        if r == "pay_insert":
+            ok = rule_ok(c["salary"], c["bonus"], c["comm"])
+            st = "pay_rule" if not ok else "missing_key" if e is None else "duplicate_key" if p else "applied"
+            if st == "applied":
+                payroll[e] = {"empno": e, "edlevel": None, "salary": c["salary"], "bonus": c["bonus"], "comm": c["comm"]}
+                kind, before = "INSERT", "NULL"
+        elif p is None:
+            st = "not_found"
+        elif r == "pay_update":
+            if not rule_ok(c["salary"], c["bonus"], c["comm"]):
+                st = "pay_rule"
+            else:
+                st, kind, before = "applied", "UPDATE", image(e, p["salary"], p["bonus"], p["comm"])
+                p.update(salary=c["salary"], bonus=c["bonus"], comm=c["comm"])
+        elif r == "pay_delete":
+            st = "applied"
+            del payroll[e]
+        elif r == "update_education_level":
+            lvl = LEVELS.get(c["edu_code"])
+            if lvl is None:
+                st = "invalid_code"
+            elif p["edlevel"] is not None and lvl < p["edlevel"]:
+                st = "cannot_reduce"
+            elif not rule_ok(p["salary"], p["bonus"], p["comm"]):
+                st = "pay_rule"
+            else:
+                st, kind, before = "applied", "UPDATE", image(e, p["salary"], p["bonus"], p["comm"])
+                p["edlevel"] = lvl
+        else:
+            s, b, m = p["salary"], p["bonus"], p["comm"]
+            if s is not None and s == 0:
+                st = "zero_salary"
+            elif c["rating"] not in RATINGS:
+                st = "invalid_rating"
+            else:
+                ds, db, f = RATINGS[c["rating"]]
+                ns = None if s is None else s + ds
+                nb = None if b is None else b + db
+                nm = None if (m is None or s is None) else (m * f * ns / s).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                if not rule_ok(ns, nb, nm):
+                    st = "pay_rule"
+                elif any(abs(v) >= 10 ** 7 for v in (ns, nb, nm)):
+                    st = "overflow"
+                else:
+                    st, kind, before = "applied", "UPDATE", image(e, s, b, m)
+                    p.update(salary=ns, bonus=nb, comm=nm)
+        outcomes.append((c["seq"], r, e, st, -20001 if st == "pay_rule" else None))
+        if kind:
+            q = payroll[e]
+            audit.append((c["seq"], kind, before, image(e, q["salary"], q["bonus"], q["comm"])))
+    return outcomes, audit

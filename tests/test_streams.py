@@ -50,3 +50,17 @@ def test_shuffled_feed_keeps_every_call_once(spark, odd_dir, job, routines):
     seqs = [r[0] for r in out]
     _, expected = duck_rows(f"SELECT DISTINCT seq FROM call_log WHERE routine IN ({routines})", odd_dir)
     assert sorted(seqs) == sorted(r[0] for r in expected)
+
+
+def test_payroll_changes_stream_equals_loop(spark, small_dir):
+    from tests import loops
+
+    outcomes, audit = loops.payroll_feed(small_dir)
+    got = streams.stream_payroll_changes(spark, small_dir)
+    ra = normalize([tuple(r) for r in got.collect()])
+    assert ra == normalize(outcomes), (list((ra - normalize(outcomes)).elements())[:3],)
+    sink_audit = spark.read.parquet(
+        got.inputFiles()[0].split("/outcomes/")[0].replace("file:", "") + "/app_audit/batch=*")
+    got_audit = [tuple(r) for r in sink_audit.select("seq", "transaction_name", "current_values",
+                                                     "supplied_values").collect()]
+    assert normalize(got_audit) == normalize(audit)
