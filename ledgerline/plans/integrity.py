@@ -234,10 +234,11 @@ def customer_removal_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     split = cascade_delete(tables, "customers", ids)
     out = run_dir(spark, "customer_removal_cascade")
     rows = []
-    for name, (removed, kept) in split.items():
+    for name, (_, kept) in split.items():
         kept.write.parquet(f"{out}/{name}")
+        # Every stored row is either removed or kept, so one write and two counts suffice.
         left = spark.read.parquet(f"{out}/{name}").count()
-        rows.append((name, removed.count(), left))
+        rows.append((name, tables[name].count() - left, left))
     return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
 
 
