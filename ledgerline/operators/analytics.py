@@ -61,7 +61,8 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact (a hash aggregate with a map-side pass, cheap even for a
     product on a tenth of all rows), which is within any stated error.
     """
-    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per product; kept so the total and the filter read it once.
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     n = counts.agg(F.sum("rows")).first()[0] or 0
     return (counts.filter(F.col("rows") >= F.lit(min_share * n))
             .select("product_id", F.col("rows").cast("double").alias("rows_est"),
@@ -115,7 +116,7 @@ def customer_segments(orders: DataFrame, items: DataFrame, customers: DataFrame,
     t = order_totals(orders, items, ["customer_id", "order_date"])
     per = t.groupBy("customer_id").agg(F.max("order_date").alias("last_order"),
                                        F.count(F.lit(1)).alias("orders"),
-                                       F.sum("total").cast(REVENUE_TYPE).alias("revenue"))
+                                       F.sum("total").cast(REVENUE_TYPE).alias("revenue")).checkpoint()
     as_of = per.agg(F.max("last_order")).first()[0]
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("last_order").cast("date")))
     qs = F.array(*[F.lit(q) for q in (0.2, 0.4, 0.6, 0.8)])

@@ -37,6 +37,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products on at least 1% of all order item rows."""
+    shared_dir(spark)
     return ops.approx_top_products(read_table(spark, data_dir, "order_items"))
 
 
@@ -48,6 +49,7 @@ def product_pairs_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency / frequency / spend segments of ordering customers."""
+    shared_dir(spark)
     return ops.customer_segments(read_table(spark, data_dir, "customer_orders"),
                                  read_table(spark, data_dir, "order_items"),
                                  read_table(spark, data_dir, "customers"))
