@@ -21,7 +21,6 @@ from ledgerline.functions.text import plain_number, title_case_word
 from ledgerline.operators.scan import Scan, ordered_scan, seq_bucket
 from ledgerline.operators.tables import assign_identity
 from ledgerline.operators.staff import HIRE_BAD_JOB, INSERT_BAD_JOB, commission_rate, commissioned, job_is_valid
-from ledgerline.schema import SPECS
 
 SEQ_BUCKET = 1 << 16
 
@@ -324,7 +323,3 @@ def apply_education_updates(calls: DataFrame, payroll: DataFrame) -> tuple[DataF
         "empno", F.greatest(F.col("edlevel"), F.col("_top")).cast("int").alias("edlevel"),
         "salary", "bonus", "comm")
     return outcomes, new_payroll, audit
-
-
-def staff_columns() -> list[str]:
-    return SPECS["staff"].column_names
