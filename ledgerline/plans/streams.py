@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.plans import changes
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs
@@ -19,6 +20,17 @@ from ledgerline.streaming.feed import FeedReplay
 
 SLICES = 8
 
+# Reference SQL (DuckDB dialect) for the final results. The per-key jobs equal
+# their batch forms when the feed arrives in seq order (replays aside).
+STREAM_CALL_DEDUP_SQL = "SELECT DISTINCT * FROM call_log"
+STREAM_CALL_RATES_SQL = """
+SELECT date_trunc('hour', requested_at) AS window_start, routine, COUNT(DISTINCT seq) AS calls
+FROM call_log GROUP BY 1, 2
+"""
+STREAM_JOB_GUARD_SQL = changes.STAFF_INSERT_GUARD_SQL
+STREAM_COMMISSION_AUDIT_SQL = changes.COMM_CHANGE_AUDIT_SQL
+STREAM_ADD_ORDERS_SQL = changes.ADD_ORDERS_BATCH_SQL
+
 
 def _replay(spark: SparkSession, data_dir: str, name: str, start: Callable[[str, str, str], None]) -> str:
     base = run_dir(spark, name)

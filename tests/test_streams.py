@@ -23,13 +23,18 @@ def d(request, small_dir, odd_dir):
 
 
 def test_dedup(spark, d):
-    assert_same(streams.stream_call_dedup(spark, d), "SELECT DISTINCT * FROM call_log", d)
+    assert_same(streams.stream_call_dedup(spark, d), streams.STREAM_CALL_DEDUP_SQL, d)
 
 
 def test_rates(spark, d):
-    assert_same(streams.stream_call_rates(spark, d),
-                "SELECT date_trunc('hour', requested_at) AS window_start, routine, COUNT(DISTINCT seq) AS calls "
-                "FROM call_log GROUP BY 1, 2", d)
+    assert_same(streams.stream_call_rates(spark, d), streams.STREAM_CALL_RATES_SQL, d)
+
+
+def test_ordered_feed_matches_reference_sql(spark, tiny_dir):
+    for job, sql in ((streams.stream_job_guard, streams.STREAM_JOB_GUARD_SQL),
+                     (streams.stream_commission_audit, streams.STREAM_COMMISSION_AUDIT_SQL),
+                     (streams.stream_add_orders, streams.STREAM_ADD_ORDERS_SQL)):
+        assert_same(job(spark, tiny_dir), sql, tiny_dir)
 
 
 def test_ordered_feed_equals_batch(spark, small_dir):
