@@ -249,7 +249,8 @@ def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and root of every employee in the management hierarchy."""
-    return hier.org_levels(_chains(spark, data_dir))
+    shared_dir(spark)
+    return hier.org_levels(read_table(spark, data_dir, "employees"))
 
 
 def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,9 @@ def test_hierarchy_cycles_and_orphans(spark, tmp_path):
     emp = spark.createDataFrame([(1, None), (2, 1), (3, 2), (10, 12), (11, 10), (12, 11), (13, 11), (20, 99)],
                                 "employee_id long, manager_id long")
     chains = h.manager_chains(emp)
-    lv = {r["employee_id"]: tuple(r)[1:] for r in h.org_levels(chains).collect()}
-    assert lv[3] == (2, 1, True) and lv[1] == (0, 1, True) and lv[13][2] is False
+    lv = {r["employee_id"]: tuple(r)[1:] for r in h.org_levels(emp).collect()}
+    assert lv[3] == (2, 1, True) and lv[1] == (0, 1, True)
+    assert all(lv[e] == (None, None, False) for e in (10, 11, 12, 13, 20))
     br = {r["employee_id"]: (r["reason"], r["blocking_id"]) for r in h.broken_chains(chains).collect()}
     assert br == {10: ("cycle", 10), 11: ("cycle", 10), 12: ("cycle", 10), 13: ("cycle", 10), 20: ("orphan", 99)}
     span = {r["employee_id"]: (r["direct_reports"], r["total_reports"]) for r in
@@ -130,3 +131,14 @@ def test_cascade_from_regions_leaves_no_orphans(spark, small_dir):
         after_tables[name] = kept
     after = {(r[0], r[1], r[2]) for r in foreign_key_findings(after_tables).collect()}
     assert after <= before
+
+
+def test_org_levels_on_a_deep_chain(spark):
+    from ledgerline.operators import hierarchy as h
+
+    # A single chain 1000 levels deep, a loop at its side and an orphan below it, built for the test.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 1001)] + [(2001, 2002), (2002, 2001), (3000, 999999)]
+    emp = spark.createDataFrame(rows, "employee_id long, manager_id long")
+    lv = {r["employee_id"]: tuple(r)[1:] for r in h.org_levels(emp).collect()}
+    assert lv[1000] == (999, 1, True) and lv[500] == (499, 1, True)
+    assert lv[2001] == (None, None, False) and lv[3000] == (None, None, False)
