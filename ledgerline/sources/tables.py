@@ -20,7 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table as it is."""
+    """The stored table as it is.
+
+    The tables mix UTC instants (call times) with zone-less wall-clock times
+    (order and hire dates); every job reads and converts them in UTC, so the
+    session time zone is pinned to UTC here.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
 
 
