@@ -49,6 +49,7 @@ def test_ordered_feed_equals_batch(spark, small_dir):
     (streams.stream_job_guard, "'staff_insert'"),
     (streams.stream_commission_audit, "'comm_update'"),
     (streams.stream_add_orders, "'add_order'"),
+    (streams.stream_payroll_changes, "'pay_insert', 'pay_update', 'pay_delete', 'update_education_level', 'salary'"),
 ])
 def test_shuffled_feed_keeps_every_call_once(spark, odd_dir, job, routines):
     out = job(spark, odd_dir).select("seq").collect()
