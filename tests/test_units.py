@@ -142,3 +142,35 @@ def test_org_levels_on_a_deep_chain(spark):
     lv = {r["employee_id"]: tuple(r)[1:] for r in h.org_levels(emp).collect()}
     assert lv[1000] == (999, 1, True) and lv[500] == (499, 1, True)
     assert lv[2001] == (None, None, False) and lv[3000] == (None, None, False)
+
+
+def test_clean_load_is_published(spark, tmp_path):
+    import datetime as dt2
+    import glob
+    import os
+
+    from ledgerline.plans.integrity import load_validate_publish
+    from ledgerline.schema import SPECS
+
+    # One consistent row per table, made up for the test: every key, required value and reference holds.
+    rows = {
+        "regions": [(1, "Europe")],
+        "countries": [("DE", "Germany", 1)],
+        "warehouses": [(7, "North", "1 Main St", "01067", "Dresden", None, "DE")],
+        "products": [(5, "Widget (large)", None, Decimal("1.00"), Decimal("2.00"), 1)],
+        "inventories": [(5, 7, 10)],
+        "customers": [(3, "Acme, Inc.", None, None, Decimal("100.00"))],
+        "employees": [(56, "Ann", "Lee", "ann@example.invalid", "555", dt2.datetime(2020, 1, 1), None, "Boss")],
+        "customer_orders": [(9, 3, "Shipped", 56, dt2.datetime(2024, 5, 1))],
+        "order_items": [(9, 1, 5, Decimal("2.00"), Decimal("2.00"))],
+        "payroll": [(10, 16, Decimal("1000.00"), Decimal("10.00"), Decimal("10.00"))],
+        "staff": [(10, "Bo", "Clerk", Decimal("900.00"), None, 90, 1)],
+    }
+    d = str(tmp_path / "tables")
+    for name, data in rows.items():
+        spark.createDataFrame(data, SPECS[name].schema()).write.parquet(f"{d}/{name}.parquet")
+    report = load_validate_publish(spark, d).collect()
+    assert report and all(r["violations"] == 0 and r["published"] for r in report)
+    base = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    published = glob.glob(os.path.join(base, "ledgerline", "load_validate_publish", "run-*", "published", "*"))
+    assert {os.path.basename(p) for p in published} >= set(rows)
