@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their outputs and cut lineage there; it must be on storage every
-    executor can reach. It is never invented here: set it in the cluster's
-    defaults (or, for local tests, before calling a job).
+    executor can reach. Only a session on one machine, whose executors share
+    its disk, gets a temporary folder where none is set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     if spark.sparkContext.getCheckpointDir() is None:
