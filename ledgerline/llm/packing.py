@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 #: The curve is cut into this many ranges, and documents at one place into this many parts.
 RANGES, PARTS = 256, 64
-_WORD_CACHE = 400_000
+_WORD_CACHE = 1_000_000
 
 
 def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -60,7 +60,9 @@ class WordTokens:
     """Token ids of texts as little-endian bytes, two for each id if they fit.
 
     The tokenizer never joins characters across spaces, so each word is
-    encoded once and then looked up.
+    encoded once and then looked up. It ignores case and parts letters from
+    marks, so words of letters are encoded in lower case and without a mark
+    behind them, all new ones as one text that is cut where a word ends.
     """
 
     def __init__(self, definition: str):
@@ -69,18 +71,44 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str | None, end: int) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > _WORD_CACHE:
-                known.clear()
-                new = list(set(words))
-            for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(e.ids, dtype=self.kind).tobytes()
-        return b"".join([known[w] for w in words]) + np.array([end], dtype=self.kind).tobytes()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+        self.marks = {m: self._encode([m])[0] for m in ",.;:!?"} | {"": b""}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype=self.kind).tobytes()
+                for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        stems, others = {}, []
+        for word in words:
+            mark = word[-1:] if word[-1:] in self.marks else ""
+            stem = word[:-1] if mark else word
+            if stem.isalpha() and "\u03a3" not in stem:
+                stems[word] = stem.lower(), mark
+            else:
+                others.append(word)
+        new = list({stem for stem, _ in stems.values()}.difference(self.known))
+        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype=self.kind)
+        stops = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.zeros(0, dtype=np.int64)
+        if len(stops) == len(new):
+            ends, code = (stops * self.kind.itemsize).tolist(), ids.tobytes()
+            self.known.update(zip(new, map(code.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        else:
+            self.known.update(zip(new, self._encode(new)))
+        self.known.update({word: self.known[stem] + self.marks[mark] for word, (stem, mark) in stems.items()})
+        self.known.update(zip(others, self._encode(others)))
+
+    def encode(self, texts, end: int) -> list[bytes]:
+        """The ids of each text, with ``end`` behind them."""
+        if len(self.known) > _WORD_CACHE:
+            self.known.clear()
+        texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(list(set().union(*texts).difference(self.known)))
+        last = np.array([end], dtype=self.kind).tobytes()
+        return [b"".join(map(self.known.__getitem__, words)) + last for words in texts]
 
 
 def _tokenize(definition, end: int):
@@ -91,7 +119,7 @@ def _tokenize(definition, end: int):
         random = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             for a, b in text_slices(batch["text"].tolist()):
-                ids = [coder.encode(t, end) for t in batch["text"].iloc[a:b]]
+                ids = coder.encode(batch["text"].iloc[a:b], end)
                 points = []
                 for code in ids:
                     own, n = np.unique(np.frombuffer(code, dtype=coder.kind) & 0xFFFF, return_counts=True)
