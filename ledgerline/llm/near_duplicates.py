@@ -84,8 +84,8 @@ def _sign(batches):
                 for i, row in zip(full, signatures([sets[i] for i in full])):
                     signature[i] = row.astype(np.int64)
             yield pd.DataFrame({"id": part["id"].array, "n_shingles": [len(s) for s in sets],
-                                "set_id": [set_id(s) if len(s) else None for s in sets],
-                                "signature": signature}).astype({"set_id": "Int64"})
+                                "set_id": pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64"),
+                                "signature": signature})
 
 
 def _list_sets(batches):
