@@ -178,7 +178,7 @@ def stock_vs_open_demand(orders: DataFrame, items: DataFrame, inventories: DataF
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    return (orders.join(items.select("order_id"), "order_id", "left_anti")
+    return (orders.join(items.select("order_id").distinct(), "order_id", "left_anti")
             .select("order_id", "customer_id", "status", "order_date"))
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BEFORE = (Window.unboundedPreceding, -1)
 THROUGH = (Window.unboundedPreceding, 0)
@@ -55,6 +56,15 @@ def time_bucket(col: Column | str, seconds: int = 86400) -> Column:
     return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _filler(kind: T.DataType) -> Column:
+    """Some value of a type, to stand where a key is NULL."""
+    if isinstance(kind, T.StringType):
+        return F.lit("")
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(kind)
+    return F.lit(0).cast(kind)
+
+
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  scans: list[Scan]) -> DataFrame:
     """Add one column per ``Scan``, computed per key in ``order``.
@@ -65,7 +75,14 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     """
     b = "_scan_bucket"
     data = df.withColumn(b, bucket)
-    part = [*keys, b]
+    # NULL is a key like any other. Each key becomes a value without NULL and a
+    # flag, so that the carry-in join can use plain equality on the very columns
+    # the window partitions by, and the data rows are exchanged only once.
+    part = []
+    for i, name in enumerate([*keys, b]):
+        kind = data.schema[name].dataType
+        data = data.withColumn(f"_key{i}", F.coalesce(F.col(name), _filler(kind))).withColumn(f"_null{i}", F.col(name).isNull())
+        part += [f"_key{i}", f"_null{i}"]
     ordering = [F.col(c) for c in order]
     w_rows = Window.partitionBy(*part).orderBy(*ordering)
     order_struct = F.struct(*ordering)
@@ -110,13 +127,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
 
     data = data.select("*", *within)
     buckets = data.groupBy(*part).agg(*summary) if summary else None
-    w_b = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+    by_bucket = [F.col(part[-1]).desc(), F.col(part[-2])]
+    w_b = Window.partitionBy(*part[:-2]).orderBy(*by_bucket) if keys else Window.orderBy(*by_bucket)
     buckets = buckets.select(*part, *[fn(F.col(f"_sum{i}"), w_b).alias(name)
                                       for i, (name, fn) in enumerate(carry)])
-    # NULL is a key like any other, so the carry-in join is null-safe.
     carry_cols = [c for c in buckets.columns if c not in part]
     renamed = buckets.select(*[F.col(c).alias(f"_bk{i}") for i, c in enumerate(part)], *carry_cols)
-    cond = [F.col(c).eqNullSafe(F.col(f"_bk{i}")) for i, c in enumerate(part)]
+    cond = [F.col(c) == F.col(f"_bk{i}") for i, c in enumerate(part)]
     joined = data.join(renamed, cond, "left")
     out = joined.select(*df.columns, *[
         fn(F.col(f"_in{i}"), F.col(f"_carry{i}")).alias(name)

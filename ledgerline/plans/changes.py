@@ -116,7 +116,7 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, **opts) -> DataFr
     if "partition_by" in opts:
         writer = writer.partitionBy(*opts["partition_by"])
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def add_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,13 +211,13 @@ def _pay_changes(spark: SparkSession, data_dir: str, calls: DataFrame | None = N
     return ch.apply_pay_changes(calls, read_table(spark, data_dir, "payroll"))
 
 
-def _run_pay_changes(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+def _run_pay_changes(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The written outcomes and the written audit rows."""
     outcomes, new_payroll, audit = _pay_changes(spark, data_dir)
     out = run_dir(spark, job)
     written = _write_read(spark, outcomes, f"{out}/outcomes", partition_by=["status"])
     new_payroll.write.parquet(f"{out}/payroll")
-    audit.write.partitionBy("table_name").parquet(f"{out}/app_audit")
-    return out, written
+    return written, _write_read(spark, audit, f"{out}/app_audit", partition_by=["table_name"])
 
 
 def payroll_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,14 +226,13 @@ def payroll_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Outcomes are written partitioned by status, so refused calls sit apart from
     applied ones; the audit is partitioned by table name.
     """
-    _, written = _run_pay_changes(spark, data_dir, "payroll_change_audit")
+    written, _ = _run_pay_changes(spark, data_dir, "payroll_change_audit")
     return written.select("seq", "routine", "empno", "status", "error_code")
 
 
 def pay_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows, with context and before/after images, of accepted payroll changes."""
-    out, _ = _run_pay_changes(spark, data_dir, "pay_audit_log")
-    audit = spark.read.parquet(f"{out}/app_audit")
+    _, audit = _run_pay_changes(spark, data_dir, "pay_audit_log")
     return audit.select(*SPECS_AUDIT)
 
 
@@ -244,8 +243,7 @@ SPECS_AUDIT = ["seq", "table_name", "transaction_name", "a_current_user", "a_ses
 
 def audit_log_filter(spark: SparkSession, data_dir: str, table_name: str = "A1_EMPLOYEE") -> DataFrame:
     """All application audit rows of one table; the filter prunes the audit's partitions."""
-    out, _ = _run_pay_changes(spark, data_dir, "audit_log_filter")
-    audit = spark.read.parquet(f"{out}/app_audit")
+    _, audit = _run_pay_changes(spark, data_dir, "audit_log_filter")
     return audit.filter(F.col("table_name") == table_name).select(*SPECS_AUDIT)
 
 

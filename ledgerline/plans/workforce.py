@@ -162,7 +162,8 @@ def pay_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # Accepted and rejected calls land in separate folders (status=accepted,
     # status=pay_rule); reading the run folder back gives both.
     judged.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("seq", "empno", "status", "error_code", "reason")
+    # A feed without pay calls leaves no file to take the schema from.
+    return spark.read.schema(judged.schema).parquet(out).select("seq", "empno", "status", "error_code", "reason")
 
 
 def total_compensation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,10 @@ def spark():
     from ledgerline.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")
-    conf = {"spark.driver.memory": "6g", "spark.sql.execution.arrow.pyspark.enabled": "true"}
+    conf = {"spark.driver.memory": "6g", "spark.sql.execution.arrow.pyspark.enabled": "true",
+            "spark.checkpoint.dir": scratch}
     s = build_session(master="local[8]", app_name="ledgerline-tests", shuffle_partitions=8,
                       extra_conf=conf)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
