@@ -1,4 +1,4 @@
-"""The pay rule, as column expressions.
+"""The pay rule, as column expressions and for values inside a fold.
 
 A pay row is valid when bonus < 0.2 x salary, comm < 0.25 x salary and
 bonus + comm < 0.4 x salary, all strict; any NULL among the three fails.
@@ -32,6 +32,13 @@ def pay_rule_ok(salary: Column | str, bonus: Column | str, comm: Column | str) -
     return F.coalesce(ok, F.lit(False))
 
 
+def pay_values_ok(salary: Decimal | None, bonus: Decimal | None, comm: Decimal | None) -> bool:
+    """``pay_rule_ok`` for single values, for folds that decide call by call."""
+    if salary is None or bonus is None or comm is None:
+        return False
+    return bonus < salary * BONUS_SHARE and comm < salary * COMM_SHARE and bonus + comm < salary * COMBINED_SHARE
+
+
 def pay_rule_reason(salary: Column | str, bonus: Column | str, comm: Column | str) -> Column:
     """The first failing check: null_value, bonus, comm or combined; NULL if valid."""
     s, b, c = _c(salary), _c(bonus), _c(comm)

@@ -44,25 +44,26 @@ def _key_flags(table: DataFrame, key: str, as_name: str) -> DataFrame:
 
 
 def add_orders(calls: DataFrame, orders: DataFrame, customers: DataFrame, employees: DataFrame,
-               salesman: int = ORDER_SALESMAN) -> tuple[DataFrame, DataFrame]:
+               salesman: int = ORDER_SALESMAN, order: str = "seq") -> tuple[DataFrame, DataFrame]:
     """add_order calls -> (outcomes, new order rows).
 
-    Accepted calls get ids max(order_id) + 1, + 2, ... in seq order
-    (``assign_identity``); a call
-    for a NULL or unknown customer is 'unknown_customer', and every call is
+    Accepted calls get ids max(order_id) + 1, + 2, ... in the order of the
+    column ``order`` (``assign_identity``); a call for a NULL or unknown customer is 'unknown_customer', and every call is
     'unknown_salesman' when the fixed salesman does not exist.
     """
     has_salesman = not employees.filter(F.col("employee_id") == salesman).isEmpty()
-    j = calls.select("seq", "customer_id", "requested_at").join(
+    by = [] if order == "seq" else [order]
+    j = calls.select("seq", *by, "customer_id", "requested_at").join(
         _key_flags(customers, "customer_id", "customer_id"), "customer_id", "left")
     status = (F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
               .when(F.lit(not has_salesman), F.lit("unknown_salesman"))
               .otherwise(F.lit("applied")))
-    judged = j.select("seq", "customer_id", status.alias("status"),
+    judged = j.select("seq", *by, "customer_id", status.alias("status"),
                       F.col("requested_at").cast("timestamp_ntz").alias("order_date"))
-    accepted = judged.filter(F.col("status") == "applied").select("seq", F.lit(None).cast("long").alias("new_order_id"))
-    ids = assign_identity(accepted, "new_order_id", orders.select(F.col("order_id").alias("new_order_id")))
-    outcomes = judged.join(ids, "seq", "left").select("seq", "customer_id", "status", "new_order_id", "order_date")
+    accepted = judged.filter(F.col("status") == "applied").select(
+        "seq", *by, F.lit(None).cast("long").alias("new_order_id"))
+    ids = assign_identity(accepted, "new_order_id", orders.select(F.col("order_id").alias("new_order_id")), order=order)
+    outcomes = judged.join(ids.select("seq", "new_order_id"), "seq", "left").select("seq", "customer_id", "status", "new_order_id", "order_date")
     new_rows = outcomes.filter(F.col("status") == "applied").select(
         F.col("new_order_id").alias("order_id"), "customer_id", F.lit(ORDER_STATUS).alias("status"),
         F.lit(salesman).cast("long").alias("salesman_id"), "order_date")
@@ -117,18 +118,27 @@ def guard_staff_inserts(calls: DataFrame, staff: DataFrame) -> tuple[DataFrame,
     outcomes = judged.select("seq", "staff_id", "status",
                              F.when(F.col("status") == "invalid_job", F.lit(INSERT_BAD_JOB))
                              .cast("int").alias("error_code"))
-    inserted = judged.filter(F.col("status") == "applied").select(
-        F.col("staff_id").alias("id"), "name", "job", "salary", "comm", "dept", "years")
-    audit = judged.filter(F.col("status") == "invalid_job").select(
-        F.col("staff_id").alias("id"), F.lit("I").alias("action"), F.col("job").alias("incjob"),
-        F.lit(None).cast("decimal(9,2)").alias("oldcomm"), F.lit(None).cast("decimal(9,2)").alias("newcomm"))
+    inserted = inserted_staff_rows(judged.filter(F.col("status") == "applied"))
+    audit = refused_insert_audit_rows(judged.filter(F.col("status") == "invalid_job"))
     return outcomes, inserted, audit
 
 
-def comm_change_audit_rows(changed: DataFrame, id_col: str = "id") -> DataFrame:
+def inserted_staff_rows(applied: DataFrame, *keep: str) -> DataFrame:
+    """Staff rows of applied staff_insert calls, after the columns ``keep`` of the calls."""
+    return applied.select(*keep, F.col("staff_id").alias("id"), "name", "job", "salary", "comm", "dept", "years")
+
+
+def refused_insert_audit_rows(refused: DataFrame, *keep: str) -> DataFrame:
+    """staff_audit rows of staff_insert calls with an invalid job, after the columns ``keep`` of the calls."""
+    return refused.select(
+        *keep, F.col("staff_id").alias("id"), F.lit("I").alias("action"), F.col("job").alias("incjob"),
+        F.lit(None).cast("decimal(9,2)").alias("oldcomm"), F.lit(None).cast("decimal(9,2)").alias("newcomm"))
+
+
+def comm_change_audit_rows(changed: DataFrame, id_col: str = "id", *keep: str) -> DataFrame:
     """staff_audit rows for real commission changes: both sides non-NULL and different."""
     real = F.col("oldcomm").isNotNull() & F.col("newcomm").isNotNull() & (F.col("oldcomm") != F.col("newcomm"))
-    return changed.filter(real).select(F.col(id_col).alias("id"), F.lit("U").alias("action"),
+    return changed.filter(real).select(*keep, F.col(id_col).alias("id"), F.lit("U").alias("action"),
                                        F.lit(None).cast("string").alias("incjob"),
                                        F.col("oldcomm").cast("decimal(9,2)"), F.col("newcomm").cast("decimal(9,2)"))
 

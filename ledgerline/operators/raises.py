@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.pay import BONUS_SHARE, COMBINED_SHARE, COMM_SHARE
+from ledgerline.functions.pay import pay_values_ok
 from ledgerline.session import ship_python_code
 
 # Rating -> (salary increase, bonus increase, commission-rate factor).
@@ -34,18 +34,13 @@ FOLD_SCHEMA = ("seq long, empno long, status string, old_salary decimal(9,2), ol
                "received_at timestamp, user_name string, client_ip string, client_host string")
 
 
-def _dec(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
+def to_decimal(v) -> Decimal | None:
+    """A pandas cell as a decimal; any missing value as None."""
+    if v is None or (not isinstance(v, Decimal) and pd.isna(v)):
         return None
     return v if isinstance(v, Decimal) else Decimal(str(v))
 
 
-def _rule_ok(s, b, c) -> bool:
-    if s is None or b is None or c is None:
-        return False
-    return b < s * BONUS_SHARE and c < s * COMM_SHARE and b + c < s * COMBINED_SHARE
-
-
 def raise_step(pay, rating):
     """One call against ``pay`` = (salary, bonus, comm) -> (status, new pay or None)."""
     s, b, c = pay
@@ -59,7 +54,7 @@ def raise_step(pay, rating):
     nc = None
     if c is not None and ns is not None and s is not None:
         nc = _CTX.divide(_CTX.multiply(_CTX.multiply(c, f), ns), s).quantize(CENT, rounding=ROUND_HALF_UP)
-    if not _rule_ok(ns, nb, nc):
+    if not pay_values_ok(ns, nb, nc):
         return "pay_rule", None
     if any(abs(v) >= MONEY_LIMIT for v in (ns, nb, nc)):
         return "overflow", None
@@ -73,7 +68,7 @@ def _fold_batches(batches):
         for r in pdf.itertuples(index=False):
             if r.empno != current_emp:
                 current_emp = r.empno
-                pay = (_dec(r.s0), _dec(r.b0), _dec(r.c0))
+                pay = (to_decimal(r.s0), to_decimal(r.b0), to_decimal(r.c0))
             status, new = raise_step(pay, r.rating)
             old = pay
             if new is not None:

@@ -1,64 +1,52 @@
 """Reading the call feed as a stream, and replaying a stored feed into files.
 
-A stored call table can be replayed as a stream by landing it into a folder
-as consecutive slice files, in its stored row order; the file source then
-reads them in that order, ``files_per_batch`` files per micro-batch.
+Every landed call carries ``arrival``, its position in the feed, as a message
+broker's offset would: files of one delivery can then be written and read in
+parallel without losing the order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schema import CALL_LOG_SCHEMA
 
+FEED_SCHEMA = T.StructType([*CALL_LOG_SCHEMA.fields, T.StructField("arrival", T.LongType())])
+
+
+def in_stored_order(calls: DataFrame) -> DataFrame:
+    """Adds ``arrival``: the row's position over the table's files in name order, from 0.
+
+    ``calls`` must be read straight from Parquet files. Only one count per file
+    is ordered in one place, never the rows.
+    """
+    rows = calls.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = F.sum("count").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    files = rows.groupBy("_file").count().select("_file", F.coalesce(before, F.lit(0)).alias("_before"))
+    return rows.join(files, "_file").withColumn("arrival", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
+
 
 class FeedReplay:
-    """Lands a stored feed into ``folder`` as ``slices`` files, in stored row order.
+    """Lands a stored feed into ``folder`` in ``slices`` deliveries, in stored order.
 
-    Slices are cut by the row's position in the stored table. ``land`` writes
-    a range of slices, each by its own job, so file modification times follow
-    the order; landing in stages replays a feed that keeps arriving.
+    A stream started between two deliveries sees the feed as it arrives.
     """
 
-    def __init__(self, calls: DataFrame, folder: str, slices: int = 8):
+    def __init__(self, calls: DataFrame, folder: str, slices: int = 2):
         self.folder = folder
         self.slices = slices
-        # A row's stored position: rows before it in earlier input partitions plus
-        # its index within its own partition. Only one count per input partition
-        # reaches the driver.
-        rows = (calls.withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id()))
-        counts = sorted((r[0], r[1]) for r in rows.groupBy("_part").count().collect())
-        offsets, total = {}, 0
-        for part, n in counts:
-            offsets[part] = total
-            total += n
-        offset = F.lit(0).cast("long")
-        for part, start in offsets.items():
-            offset = F.when(F.col("_part") == part, F.lit(start)).otherwise(offset)
-        position = offset + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-        self._rows = rows.withColumn("_pos", position) \
-            .withColumn("_slice", F.floor(F.col("_pos") * slices / F.lit(max(total, 1))).cast("int"))
-
-    def land(self, first: int = 0, count: int | None = None) -> list[str]:
-        last = self.slices if count is None else min(self.slices, first + count)
-        written = []
-        for i in range(first, last):
-            path = f"{self.folder}/slice-{i:05d}"
-            (self._rows.filter(F.col("_slice") == i).coalesce(1).sortWithinPartitions("_pos")
-             .drop("_part", "_mono", "_pos", "_slice").write.parquet(path))
-            written.append(path)
-        return written
+        self._rows = in_stored_order(calls)
+        self._total = calls.count()
 
+    def land(self, number: int) -> None:
+        """Write delivery ``number`` (from 0), in parallel."""
+        first, end = (self._total * n // self.slices for n in (number, number + 1))
+        part = self._rows.where((F.col("arrival") >= first) & (F.col("arrival") < end))
+        part.write.parquet(f"{self.folder}/slice-{number:05d}")
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
-    """The landed feed as a stream (recursive over slice folders).
 
-    Stateful jobs pay a fixed cost per key touched in a micro-batch, so fewer,
-    larger batches are cheaper; ``files_per_batch`` sets the batch size.
-    """
-    return (spark.readStream.schema(CALL_LOG_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed feed as a stream; a micro-batch takes all deliveries that have landed."""
+    return spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)

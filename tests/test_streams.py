@@ -1,14 +1,17 @@
 """Streaming jobs, replayed in two stages with a restart in between.
 
-On a feed delivered in seq order (replays aside) every job equals its batch
-form. On a shuffled feed the order-free jobs still equal their batch forms and
-the per-key jobs still emit each distinct call exactly once.
+Every job equals its batch form, also on a shuffled feed. Only new order ids
+follow arrival, so they equal the batch ids on a feed in seq order.
 """
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.plans import changes, streams
-from tests.helpers import assert_same, duck_rows, normalize
+from ledgerline.streaming import jobs
+from tests.helpers import assert_same, normalize
 
 
 def _same(a, b):
@@ -37,36 +40,44 @@ def test_ordered_feed_matches_reference_sql(spark, tiny_dir):
         assert_same(job(spark, tiny_dir), sql, tiny_dir)
 
 
-def test_ordered_feed_equals_batch(spark, small_dir):
-    d = small_dir
+def test_keyed_jobs_equal_batch(spark, d):
     _same(streams.stream_job_guard(spark, d), changes.staff_insert_guard(spark, d))
     _same(streams.stream_commission_audit(spark, d), changes.comm_change_audit(spark, d))
     _same(streams.stream_pay_audit(spark, d), changes.pay_audit_log(spark, d))
-    _same(streams.stream_add_orders(spark, d), changes.add_orders_batch(spark, d))
 
 
-@pytest.mark.parametrize("job,routines", [
-    (streams.stream_job_guard, "'staff_insert'"),
-    (streams.stream_commission_audit, "'comm_update'"),
-    (streams.stream_add_orders, "'add_order'"),
-    (streams.stream_payroll_changes, "'pay_insert', 'pay_update', 'pay_delete', 'update_education_level', 'salary'"),
-])
-def test_shuffled_feed_keeps_every_call_once(spark, odd_dir, job, routines):
-    out = job(spark, odd_dir).select("seq").collect()
-    seqs = [r[0] for r in out]
-    _, expected = duck_rows(f"SELECT DISTINCT seq FROM call_log WHERE routine IN ({routines})", odd_dir)
-    assert sorted(seqs) == sorted(r[0] for r in expected)
+def test_rows_are_gathered_again_after_some_batches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    _same(streams.stream_pay_audit(spark, odd_dir, slices=5), changes.pay_audit_log(spark, odd_dir))
+
+
+def test_order_ids_follow_arrival(spark, odd_dir, tmp_path):
+    """Over a feed of several files of unequal size, the largest not first."""
+    for name in ("customer_orders", "customers", "employees"):
+        os.symlink(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    feed = pq.read_table(f"{odd_dir}/call_log.parquet")
+    (tmp_path / "call_log.parquet").mkdir()
+    cuts = [0, feed.num_rows // 10, feed.num_rows * 8 // 10, feed.num_rows]
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(feed.slice(start, end - start), tmp_path / "call_log.parquet" / f"part-{i}.parquet")
+    got = {r.seq: r for r in streams.stream_add_orders(spark, str(tmp_path)).collect()}
+    batch = {r.seq: r for r in changes.add_orders_batch(spark, str(tmp_path)).collect()}
+    assert {s: r[1:3] + r[4:] for s, r in got.items()} == {s: r[1:3] + r[4:] for s, r in batch.items()}
+    arrived = dict.fromkeys(s for s, routine in zip(feed["seq"].to_pylist(), feed["routine"].to_pylist())
+                            if routine == "add_order")
+    ids = [got[s].new_order_id for s in arrived if got[s].status == "applied"]
+    first = min(r.new_order_id for r in batch.values() if r.new_order_id)
+    assert list(got.keys() - arrived.keys()) == [] and ids == list(range(first, first + len(ids)))
 
 
-def test_payroll_changes_stream_equals_loop(spark, small_dir):
+def test_payroll_changes_stream_equals_loop(spark, d):
     from tests import loops
 
-    outcomes, audit = loops.payroll_feed(small_dir)
-    got = streams.stream_payroll_changes(spark, small_dir)
+    outcomes, audit = loops.payroll_feed(d)
+    got = streams.stream_payroll_changes(spark, d)
     ra = normalize([tuple(r) for r in got.collect()])
     assert ra == normalize(outcomes), (list((ra - normalize(outcomes)).elements())[:3],)
-    sink_audit = spark.read.parquet(
-        got.inputFiles()[0].split("/outcomes/")[0].replace("file:", "") + "/app_audit/batch=*")
-    got_audit = [tuple(r) for r in sink_audit.select("seq", "transaction_name", "current_values",
-                                                     "supplied_values").collect()]
+    sink = got.inputFiles()[0].split("/outcomes/")[0].split("/redone/")[0]
+    got_audit = [tuple(r) for r in jobs.current_output(spark, sink, "app_audit").select(
+        "seq", "transaction_name", "current_values", "supplied_values").collect()]
     assert normalize(got_audit) == normalize(audit)
