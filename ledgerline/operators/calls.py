@@ -17,8 +17,9 @@ def delay_seconds(received: str = "received_at", requested: str = "requested_at"
 def call_latency_by_routine(call_log: DataFrame) -> DataFrame:
     """Per routine: distinct calls, calls later than ten minutes, max and exact median delay.
 
-    The median buckets delays by millisecond, so the many near-zero delays of
-    a busy routine spread over many window tasks.
+    The median counts delays per second first and orders single values only
+    within a second, so a window task sees at most a million distinct delays
+    (of a second) or one row per second of the longest delay.
     """
     calls = (call_log.select("seq", "routine", "received_at", "requested_at").dropDuplicates(["seq"])
              .withColumn("delay", delay_seconds()))
@@ -26,7 +27,7 @@ def call_latency_by_routine(call_log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("delay") > LATE_SECONDS, 1)).alias("late_calls"),
         F.max("delay").alias("max_delay"))
-    med = exact_median(calls, "delay", ["routine"], bucket_width=0.001)
+    med = exact_median(calls, "delay", ["routine"], bucket_width=1.0)
     out = _null_safe_join(base, med.withColumnRenamed("median", "median_delay"), ["routine"], "left")
     return out.select("routine", "calls", "late_calls", "max_delay", "median_delay")
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import changes as ch
+from ledgerline.operators.history import merge_history, read_history, start_history
 from ledgerline.operators.raises import apply_rating_raises, payroll_after_raises
-from ledgerline.operators.scan import Scan, ordered_scan, seq_bucket
 from ledgerline.operators.tables import append_rows
 from ledgerline.schema import SPECS
 from ledgerline.session import run_dir, shared_dir
@@ -287,35 +287,10 @@ def payroll_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_
 def payroll_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned payroll history with validity intervals from the accepted changes.
 
-    Closed versions are written apart from current ones (``is_current``
-    partitions), so a later batch of changes only rewrites current versions.
+    The history is stored so that later batches of calls can be merged into it
+    without rewriting closed versions (``operators.history``).
     """
-    calls = read_calls(spark, data_dir, PAY_ROUTINES)
-    outcomes, _, _ = _pay_changes(spark, data_dir, calls)
-    payroll = read_table(spark, data_dir, "payroll")
-    applied = (outcomes.filter((F.col("status") == "applied") & F.col("empno").isNotNull())
-               .select("seq").join(calls, "seq")
-               .select("seq", "routine", "empno", "salary", "bonus", "comm", "received_at"))
-    stored = payroll.select("empno", F.lit(1).alias("_base"), F.col("edlevel").alias("_ed0"))
-    ev = applied.join(stored, "empno", "left").withColumn("_neg", -F.col("seq"))
-    is_ins = (F.col("routine") == "pay_insert").cast("int")
-    is_write = (F.col("routine") != "pay_delete").cast("int")
-    fwd = ordered_scan(ev, ["empno"], ["seq"], seq_bucket("seq", ch.SEQ_BUCKET),
-                       [Scan("_writes", "sum", is_write), Scan("_inserts", "sum", is_ins)])
-    both = ordered_scan(fwd, ["empno"], ["_neg"], seq_bucket("_neg", ch.SEQ_BUCKET),
-                        [Scan("_next", "prev", F.col("received_at"))])
-    new_versions = both.filter(F.col("routine") != "pay_delete").select(
-        "empno", (F.coalesce("_base", F.lit(0)) + F.col("_writes")).cast("int").alias("version"),
-        F.when(F.col("_inserts") > 0, F.lit(None)).otherwise(F.col("_ed0")).cast("int").alias("edlevel"),
-        "salary", "bonus", "comm", "seq", F.col("received_at").alias("valid_from"),
-        F.col("_next.v").alias("valid_to"))
-    first_change = applied.groupBy("empno").agg(F.min_by("received_at", "seq").alias("_first"))
-    initial = payroll.join(first_change, "empno", "left").select(
-        "empno", F.lit(1).alias("version"), "edlevel", "salary", "bonus", "comm",
-        F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("valid_from"),
-        F.col("_first").alias("valid_to"))
-    history = initial.unionByName(new_versions).withColumn("is_current", F.col("valid_to").isNull())
-    out = run_dir(spark, "payroll_history_versions")
-    written = _write_read(spark, history, f"{out}/history", partition_by=["is_current"])
-    return written.select("empno", "version", "edlevel", "salary", "bonus", "comm", "seq", "valid_from",
-                          "valid_to", F.col("is_current").cast("boolean").alias("is_current"))
+    path = run_dir(spark, "payroll_history_versions")
+    start_history(read_table(spark, data_dir, "payroll"), path)
+    merge_history(spark, path, read_calls(spark, data_dir, PAY_ROUTINES))
+    return read_history(spark, path).drop("change")

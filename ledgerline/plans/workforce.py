@@ -212,8 +212,8 @@ PAYROLL_VIEW = "ledgerline_payroll"
 def sql_function_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the routines as SQL functions and call them from one SQL query.
 
-    One row per staff member: total_cmp and fun_name of the member, with the
-    table-wide median, modes and vowel counts alongside.
+    One row per staff row: total_cmp and fun_name of the member (NULL for a row
+    without an id, which the functions refuse), with the table-wide median, modes and vowel counts alongside.
     """
     from ledgerline.functions.sql_registry import register_sql_functions
 
@@ -221,7 +221,8 @@ def sql_function_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     read_table(spark, data_dir, "payroll").createOrReplaceTempView(PAYROLL_VIEW)
     register_sql_functions(spark, STAFF_VIEW, PAYROLL_VIEW)
     return spark.sql(f"""
-        SELECT id, total_cmp(id) AS total, fun_name(id) AS formatted,
+        SELECT id, CASE WHEN id IS NOT NULL THEN total_cmp(id) END AS total,
+               CASE WHEN id IS NOT NULL THEN fun_name(id) END AS formatted,
                my_median() AS median_salary, my_mode() AS salary_modes,
                vowel_cnt('name') AS name_vowels, vowel_cnt('JOB') AS job_vowels
         FROM {STAFF_VIEW}""")

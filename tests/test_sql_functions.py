@@ -28,3 +28,10 @@ def test_vowel_count_rejects_other_columns(spark, small_dir):
     plans.sql_function_registry(spark, small_dir)
     with pytest.raises(Exception, match="-20007"):
         spark.sql("SELECT vowel_cnt('salary')").collect()
+
+
+@pytest.mark.parametrize("call,code", [("total_cmp", "-20003"), ("fun_name", "-20005")])
+def test_unknown_staff_member_raises(spark, small_dir, call, code):
+    plans.sql_function_registry(spark, small_dir)
+    with pytest.raises(Exception, match=code):
+        spark.sql(f"SELECT {call}(-1)").collect()

@@ -88,6 +88,7 @@ def test_hierarchy_cycles_and_orphans(spark, tmp_path):
 
 
 def test_dump_loader_odd_lines(spark):
+    from ledgerline.schema import SPECS
     from ledgerline.sources.insert_dump import load_dump
 
     # Dump lines made up for the test: commas, parentheses and doubled quotes inside strings, a 19xx date,
@@ -104,7 +105,7 @@ def test_dump_loader_odd_lines(spark):
         "DROP TABLE customers;",
     ]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
-    loaded, rejects, counts = load_dump(df, ["customers", "customer_orders"])
+    loaded, rejects, counts = load_dump(df, [SPECS["customers"], SPECS["customer_orders"]])
     cust = loaded["customers"].collect()
     assert [tuple(r) for r in cust] == [(7, "O'Neil, (Sons) & Co ", None, None, Decimal("1500.50"))]
     orders = loaded["customer_orders"].collect()
@@ -115,6 +116,31 @@ def test_dump_loader_odd_lines(spark):
     assert c["customers"] == (1, 1, 0) and c["customer_orders"] == (2, 1, 1)
 
 
+@pytest.mark.parametrize("line,reason", [
+    ("Insert into PARTS (ID,NAME,PRICE) values (12abc,'x',99 oops);", "malformed_value"),
+    ("Insert into PARTS (ID,NAME) values (1,'x' 'y');", "malformed_value"),
+    ("Insert into PARTS (ID,PRICE) values (1,123456789012);", "unfit_value"),
+    ("Insert into PARTS (ID,PRICE) values (1,'cheap');", "unfit_value"),
+    ("Insert into PARTS (ID,MADE) values (1,to_date('31-FEB-20','DD-MON-RR'));", "unfit_value"),
+    ("Insert into PARTS (ID,COLOUR) values (1,'red');", "unknown_column"),
+    ("Insert into PARTS (ID,ID) values (1,2);", "repeated_column"),
+    ("Insert into PARTS (ID,NAME) values (1);", "value_count"),
+    ("Insert into PARTS (ID,NAME) values (1,'" + "a''b, (" * 5000 + "');", None),
+    ("insert into parts (made, id) values ( to_date('29-FEB-20', 'DD-MON-RR') , -1.0e0 )", None),
+])
+def test_dump_lines_load_whole_or_are_rejected(spark, line, reason):
+    """Lines made up for the test, some deliberately broken, for a table the library does not know."""
+    from ledgerline.schema import LONG, MONEY, STR, TS_NTZ, TableSpec
+    from ledgerline.sources.insert_dump import load_dump
+
+    parts = TableSpec("parts", (("id", MONEY), ("name", STR), ("price", MONEY), ("made", TS_NTZ), ("stock", LONG)), ("id",))
+    loaded, rejects, _ = load_dump(spark.createDataFrame([(line,)], "value string"), [parts])
+    assert [r.reason for r in rejects.collect()] == ([reason] if reason else [])
+    assert loaded["parts"].count() == (0 if reason else 1)
+    if "a''b" in line:
+        assert loaded["parts"].first().name == "a'b, (" * 5000
+
+
 def test_cascade_from_regions_leaves_no_orphans(spark, small_dir):
     from ledgerline.operators.integrity import foreign_key_findings
     from ledgerline.operators.tables import cascade_delete
