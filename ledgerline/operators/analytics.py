@@ -7,7 +7,7 @@ memory per task is fixed by the sketch size, not by the data. Quantiles use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.orders import REVENUE_TYPE, known_order_items, order_totals
@@ -177,3 +177,22 @@ def monthly_revenue_forecast(orders: DataFrame, items: DataFrame, horizon: int =
     return ahead.select("status", month.alias("month"),
                         F.greatest(value, F.lit(0.0)).cast(REVENUE_TYPE).alias("forecast_revenue"),
                         "months_fitted", "slope")
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: how many of the month's new customers ordered.
+
+    Orders shrink to one row per customer and month before any window runs, so
+    the busiest customer has one row per month of the data. Orders without a
+    customer or a date are left out.
+    """
+    active = (orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.withColumn("cohort_month", first).groupBy("cohort_month", months.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_after", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))

@@ -94,6 +94,17 @@ def salary_modes(payroll: DataFrame) -> DataFrame:
     return listed.select(F.when(F.size("vals") > 0, text).otherwise(F.lit("No mode")).alias("modes"))
 
 
+def salary_modes_by_edlevel(payroll: DataFrame) -> DataFrame:
+    """``salary_modes`` within each education level, rows without a level being one of their own."""
+    counts = payroll.groupBy("edlevel", "salary").agg(F.count(F.lit(1)).alias("freq"))
+    top = counts.groupBy(F.col("edlevel").alias("level")).agg(F.max("freq").alias("top"))
+    mode = F.when((F.col("freq") == F.col("top")) & (F.col("top") > 1), F.col("salary"))
+    joined = counts.join(top, F.col("edlevel").eqNullSafe(F.col("level")))
+    listed = joined.groupBy("edlevel").agg(F.array_sort(F.collect_list(mode)).alias("vals"))
+    text = F.array_join(F.transform("vals", lambda x: plain_number(x)), ", ")
+    return listed.select("edlevel", F.when(F.size("vals") > 0, text).otherwise("No mode").alias("modes"))
+
+
 def salary_summary(payroll: DataFrame) -> DataFrame:
     """Median, mode and mean in one row; status 'Empty list' for an empty table.
 

@@ -37,6 +37,16 @@ SELECT COALESCE((SELECT string_agg(regexp_replace(
                THEN rtrim(rtrim(CAST(salary AS VARCHAR), '0'), '.') ELSE CAST(salary AS VARCHAR) END,
           '^(-?)0\\.', '\\1.'), ', ' ORDER BY salary) FROM winners), 'No mode') AS modes
 """
+SALARY_MODES_BY_EDLEVEL_SQL = """
+WITH vc AS (SELECT edlevel, salary, COUNT(*) AS freq FROM payroll GROUP BY edlevel, salary),
+     t AS (SELECT *, MAX(freq) OVER (PARTITION BY edlevel) AS top FROM vc)
+SELECT edlevel, COALESCE(string_agg(regexp_replace(
+         CASE WHEN CAST(salary AS VARCHAR) LIKE '%.%'
+              THEN rtrim(rtrim(CAST(salary AS VARCHAR), '0'), '.') ELSE CAST(salary AS VARCHAR) END,
+         '^(-?)0\\.', '\\1.'), ', ' ORDER BY salary)
+         FILTER (WHERE freq = top AND top > 1 AND salary IS NOT NULL), 'No mode') AS modes
+FROM t GROUP BY edlevel
+"""
 PAYROLL_STATS_BY_EDLEVEL_SQL = """
 SELECT edlevel, COUNT(*) AS employees, AVG(CAST(salary AS DOUBLE)) AS mean_salary,
        median(CAST(salary AS DOUBLE)) AS median_salary, AVG(CAST(bonus AS DOUBLE)) AS mean_bonus
@@ -125,6 +135,11 @@ def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.salary_summary(read_table(spark, data_dir, "payroll"))
 
 
+def salary_modes_by_edlevel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent salaries of every education level."""
+    return stats.salary_modes_by_edlevel(read_table(spark, data_dir, "payroll"))
+
+
 def payroll_stats_by_edlevel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary and bonus statistics per education level."""
     return stats.payroll_stats_by_edlevel(read_table(spark, data_dir, "payroll"))
@@ -213,7 +228,8 @@ def sql_function_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the routines as SQL functions and call them from one SQL query.
 
     One row per staff row: total_cmp and fun_name of the member (NULL for a row
-    without an id, which the functions refuse), with the table-wide median, modes and vowel counts alongside.
+    without an id, which the functions refuse), with the table-wide median,
+    modes and vowel counts alongside.
     """
     from ledgerline.functions.sql_registry import register_sql_functions
 

@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerline.plans import analytics
 from ledgerline.plans import workforce as plans
 from tests.helpers import assert_same
 
@@ -8,6 +9,8 @@ CASES = [
     (plans.salary_mean, plans.SALARY_MEAN_SQL),
     (plans.salary_mode, plans.SALARY_MODE_SQL),
     (plans.salary_modes, plans.SALARY_MODES_SQL),
+    (plans.salary_modes_by_edlevel, plans.SALARY_MODES_BY_EDLEVEL_SQL),
+    (analytics.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
     (plans.salary_summary, plans.SALARY_SUMMARY_SQL),
     (plans.payroll_stats_by_edlevel, plans.PAYROLL_STATS_BY_EDLEVEL_SQL),
     (plans.staff_pay_by_job, plans.STAFF_PAY_BY_JOB_SQL),
