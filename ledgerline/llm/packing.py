@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,7 @@ class WordTokens:
 
     The tokenizer never joins characters across spaces, so each word is
     encoded once and then looked up. It ignores case and parts letters from
-    marks, so words of letters are encoded in lower case and without a mark
+    marks, so words of letters are encoded in lower case and without the marks
     behind them, all new ones as one text that is cut where a word ends.
     """
 
@@ -74,8 +75,7 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-        self.marks = {m: self._encode([m])[0] for m in ",.;:!?"} | {"": b""}
+        self.marks = {"": b""}
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.kind).tobytes()
@@ -84,12 +84,14 @@ class WordTokens:
     def learn(self, words: list[str]) -> None:
         stems, others = {}, []
         for word in words:
-            mark = word[-1:] if word[-1:] in self.marks else ""
-            stem = word[:-1] if mark else word
-            if stem.isalpha() and "\u03a3" not in stem:
-                stems[word] = stem.lower(), mark
+            stem = word.rstrip(punctuation)
+            small = stem.lower()
+            if small.isalpha() and "\u03a3" not in stem:
+                stems[word] = small, word[len(stem):]
             else:
                 others.append(word)
+        marks = list({mark for _, mark in stems.values()}.difference(self.marks))
+        self.marks.update(zip(marks, self._encode(marks)))
         new = list({stem for stem, _ in stems.values()}.difference(self.known))
         ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype=self.kind)
         stops = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.zeros(0, dtype=np.int64)
@@ -105,6 +107,7 @@ class WordTokens:
         """The ids of each text, with ``end`` behind them."""
         if len(self.known) > _WORD_CACHE:
             self.known.clear()
+            self.marks = {"": b""}
         texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         self.learn(list(set().union(*texts).difference(self.known)))
         last = np.array([end], dtype=self.kind).tobytes()
