@@ -242,11 +242,6 @@ def customer_removal_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
 
 
-def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
-    return hier.manager_chains(read_table(spark, data_dir, "employees"))
-
-
 def org_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and root of every employee in the management hierarchy."""
     shared_dir(spark)
@@ -255,27 +250,31 @@ def org_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's list of managers up to the top."""
-    return hier.management_chains(_chains(spark, data_dir))
+    shared_dir(spark)
+    return hier.management_chains(hier.manager_chains(read_table(spark, data_dir, "employees")))
 
 
 def broken_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose chain ends at a missing manager or loops."""
-    return hier.broken_chains(_chains(spark, data_dir))
+    shared_dir(spark)
+    return hier.broken_chains(read_table(spark, data_dir, "employees"))
 
 
 def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and total reports of every employee."""
-    return hier.span_of_control(read_table(spark, data_dir, "employees"), _chains(spark, data_dir))
+    shared_dir(spark)
+    return hier.span_of_control(read_table(spark, data_dir, "employees"))
 
 
 def team_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's own sales and those of everyone below them."""
+    shared_dir(spark)
     employees = read_table(spark, data_dir, "employees")
     orders = read_table(spark, data_dir, "customer_orders").filter(F.col("salesman_id").isNotNull())
     totals = order_totals(orders, read_table(spark, data_dir, "order_items"), ["salesman_id"])
     own = (totals.join(employees.select(F.col("employee_id").alias("salesman_id")), "salesman_id", "left_semi")
            .groupBy(F.col("salesman_id").alias("employee_id")).agg(F.sum("total").alias("own_revenue")))
-    return hier.team_revenue(employees, _chains(spark, data_dir), own)
+    return hier.team_revenue(employees, own)
 
 
 def removed_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,14 +73,13 @@ def test_hierarchy_cycles_and_orphans(spark, tmp_path):
     # A root 1 with two levels, a loop 10 -> 11 -> 12 -> 10 with 13 hanging off it, and 20 under missing 99.
     emp = spark.createDataFrame([(1, None), (2, 1), (3, 2), (10, 12), (11, 10), (12, 11), (13, 11), (20, 99)],
                                 "employee_id long, manager_id long")
-    chains = h.manager_chains(emp)
     lv = {r["employee_id"]: tuple(r)[1:] for r in h.org_levels(emp).collect()}
     assert lv[3] == (2, 1, True) and lv[1] == (0, 1, True)
     assert all(lv[e] == (None, None, False) for e in (10, 11, 12, 13, 20))
-    br = {r["employee_id"]: (r["reason"], r["blocking_id"]) for r in h.broken_chains(chains).collect()}
+    br = {r["employee_id"]: (r["reason"], r["blocking_id"]) for r in h.broken_chains(emp).collect()}
     assert br == {10: ("cycle", 10), 11: ("cycle", 10), 12: ("cycle", 10), 13: ("cycle", 10), 20: ("orphan", 99)}
     span = {r["employee_id"]: (r["direct_reports"], r["total_reports"]) for r in
-            h.span_of_control(emp, chains).collect()}
+            h.span_of_control(emp).collect()}
     assert span[1] == (1, 2) and span[10] == (1, 3) and span[11] == (2, 3) and span[13] == (0, 0)
     removed = {r["employee_id"]: (r["requested_id"], r["depth"]) for r in
                h.subtree_removal(emp, spark.createDataFrame([(11,), (2,), (555,)], "employee_id long")).collect()}
@@ -170,6 +169,16 @@ def test_org_levels_on_a_deep_chain(spark):
     assert lv[2001] == (None, None, False) and lv[3000] == (None, None, False)
 
 
+def test_reports_on_a_long_chain(spark):
+    from ledgerline.operators import hierarchy as h
+
+    # A single chain of 64 levels, a loop and an orphan, built for the test.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 65)] + [(2001, 2002), (2002, 2001), (3000, 999999)]
+    emp = spark.createDataFrame(rows, "employee_id long, manager_id long")
+    below = {r["employee_id"]: r["total_reports"] for r in h.span_of_control(emp).collect()}
+    assert all(below[i] == 64 - i for i in range(1, 65)) and below[2001] == below[2002] == 1 and below[3000] == 0
+
+
 def test_clean_load_is_published(spark, tmp_path):
     import datetime as dt2
     import glob
