@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in text.
 
 Card numbers, telephone numbers, dates, IP addresses and e-mail names are found
-by pattern and checked (Luhn digit, valid area code, real calendar date, octets
-up to 255). What passes becomes a number in the range of its format, a keyed
+by pattern and checked (Luhn digit, real calendar date, octets up to 255). What
+passes becomes a number in the range of its format, a keyed
 Feistel network permutes that range, and the result is written back in the same
 format. Equal values therefore get equal pseudonyms in all documents, different
 values different ones, and a card number still has a valid check digit.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 CARD = r"(?<![\w.-])(?:\d{16}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![\w-])"
-PHONE = r"(?<![\w.])(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[.-])[2-9]\d{2}[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w.])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/-])(?:1[89]|2[01])\d{2}-\d{2}-\d{2}(?![\w/-])"
 ANY = "|".join((EMAIL, CARD, PHONE, ADDRESS, DATE))
@@ -80,16 +80,12 @@ def card_pseudonym(found: Column, key: str) -> Column:
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
-    """A country code stays; area and exchange codes remain in 200 to 999."""
+    """A country code stays; the ten digits after it become any others, as not all numbers in texts have real area codes."""
     digits = _digits(found)
     code = F.when(F.length(digits) == 11, F.lit("1")).otherwise(F.lit(""))
     own = F.substring(F.concat(F.lit("0"), digits), -10, 10)
-    area, exchange, line = (F.substring(own, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
-    number = ((area - 200) * 800 + exchange - 200) * 10000 + line
-    new = permuted(number, 80_000, 80_000, key, "phone")
-    return _refilled(found, F.concat(code, (F.floor(new / 8_000_000) + 200).cast("string"),
-                                     (F.pmod(F.floor(new / 10000), F.lit(800)) + 200).cast("string"),
-                                     _padded(F.pmod(new, F.lit(10000)), 4)))
+    new = permuted(own.cast("long"), 100_000, 100_000, key, "phone")
+    return _refilled(found, F.concat(code, _padded(new, 10)))
 
 
 def address_pseudonym(found: Column, key: str) -> Column:
