@@ -15,6 +15,9 @@ from ledgerline.llm.jobs import pseudonym_key, tokenizer_definition
 from ledgerline.llm.storage import stored
 from ledgerline.sources.tables import read_table
 
+#: Hashes that tell rows with the same id apart; an id times this still fits a decimal.
+ROW_HASHES = 10**17
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters and those far from every known language."""
@@ -23,15 +26,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, and one row of each repeated document."""
-    found = near_duplicates.near_duplicates(docs)
-    dropped = found.where("NOT kept").select("doc_id").distinct()
-    repeated = stored(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
-    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """Keeps one document of each group of near duplicates, and one row of each repeated document.
+
+    Ids can be null or stand for several texts, so each row is judged by a key
+    of its own: the id, then a hash of all columns. Rows without id come last.
+    """
+    id_part = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), F.lit(str(2**63)).cast("decimal(19,0)"))
+    row_part = F.pmod(F.xxhash64(*docs.columns), F.lit(ROW_HASHES)).cast("decimal(19,0)")
+    keyed = docs.withColumn("row_key", (id_part * F.lit(ROW_HASHES).cast("decimal(18,0)") + row_part).cast("decimal(38,0)"))
+    found = near_duplicates.near_duplicates(keyed, id_col="row_key")
+    dropped = found.where("NOT kept").select("row_key").distinct()
+    repeated = stored(found.where("kept").groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-documents")
+    kept = keyed.join(dropped, "row_key", "left_anti")
     if not repeated.limit(1).count():
-        return kept
-    same = kept["doc_id"].eqNullSafe(repeated["doc_id"])
-    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").distinct())
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "row_key", "left_anti").unionByName(kept.join(repeated, "row_key", "left_semi").distinct())
+    return once.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
