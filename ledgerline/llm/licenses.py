@@ -20,9 +20,11 @@ SENTENCES = {
     "as-is": r"the software is provided as is without warranty of any kind .*",
     "apache2-ref": r"(?:this \w+ is )?licensed under the apache license version 2 0(?: the license)?",
     "apache2-comply": r"you may not use this file except in compliance with the license",
-    "apache2-copy": r"you may obtain a copy of the license at .*",
+    "apache2-copy": r"you may obtain a copy of the license at(?: .*)?",
     "gpl3-ref": r"(?:this \w+ is )?(?:released|licensed|distributed) under the gnu general public license version 3(?: 0)?",
     "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*",
+    "free-software": r"this program is free software",
+    "gpl-redistribute": r"you can redistribute it and or modify it under the terms of the gnu general public license .*",
     "cc-by-nc4-ref": r"(?:this \w+ is )?licensed under (?:a )?(?:cc by nc|creative commons attribution noncommercial) 4 0.*",
     "cc-by4-ref": r"(?:this \w+ is )?licensed under (?:a )?(?:cc by|creative commons attribution) 4 0.*",
     "bsd-redistribute": r"redistribution and use in source and binary forms with or without modification are permitted .*",
@@ -38,6 +40,8 @@ RULES = [
     ("Apache-2.0", ("apache2-ref", "apache2-comply", "apache2-copy")),
     ("GPL-3.0", ("gpl3-ref",)),
     ("GPL", ("gpl-free",)),
+    ("GPL", ("gpl-redistribute",)),
+    ("GPL", ("free-software", "gpl-redistribute")),
     ("CC-BY-NC-4.0", ("cc-by-nc4-ref",)),
     ("CC-BY-4.0", ("cc-by4-ref",)),
     ("BSD-2-Clause", ("bsd-redistribute",)),
