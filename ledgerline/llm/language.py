@@ -3,8 +3,8 @@
 A text is a TF-IDF vector of hashed three-byte sequences of its letters. Each
 language has several centroids, found by spherical k-means, so that prose,
 lists and other styles of one language need not share an average. The nearest
-centroid by cosine names the language, and a text far from every centroid is
-marked as rejected.
+centroid by cosine names the language. A text much farther from it than the
+language's own training texts are is marked as rejected.
 """
 
 from __future__ import annotations
@@ -26,8 +26,13 @@ BUCKETS = 1 << BUCKET_BITS
 #: Bounds of the fit: about this many training texts for each language, and centroids made from them.
 TEXTS_PER_LANGUAGE = 400
 CENTROIDS = 4
-#: Texts whose cosine with every centroid is below this are rejected.
+#: Texts are rejected below this share of the cosine that all but the farthest hundredth of training texts reach.
+LEAST_SHARE = 0.5
+FARTHEST = 0.01
+#: The least cosine for languages with too few training texts to tell.
 LEAST_SIMILARITY = 0.02
+#: Texts with fewer different n-grams than this are expected to be less similar.
+ENOUGH_NGRAMS = 100
 UNDETERMINED = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -50,26 +55,46 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
+def expected_share(counts: np.ndarray) -> np.ndarray:
+    """How near texts of these n-gram counts come to a centroid, compared with long texts."""
+    return np.sqrt(np.minimum(1, np.maximum(1, (counts > 0).sum(axis=1)) / ENOUGH_NGRAMS))
+
+
+def similarity_without_itself(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each training text's cosine with the nearest centroid, its own one taken without the text."""
+    cosine = x @ centres.T
+    own, row = cosine.argmax(axis=1), np.arange(len(x))
+    sums = np.stack([x[own == j].sum(axis=0) for j in range(len(centres))])
+    along = (x * sums[own]).sum(axis=1)
+    rest = np.square(sums).sum(axis=1)[own] - 2 * along + 1
+    cosine[row, own] = np.where(rest > 1e-3, (along - 1) / np.sqrt(np.maximum(rest, 1e-3)), 0)
+    return cosine.max(axis=1)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    #: For each centroid, the cosine below which a long text is rejected.
+    least: np.ndarray
 
-    def predict(self, texts, least_similarity: float) -> pd.DataFrame:
+    def predict(self, texts) -> pd.DataFrame:
         found = []
         for a, b in text_slices(texts, 1 << 19):
             for start in range(a, b, 512):
                 part = texts[start:min(b, start + 512)]
                 if self.languages:
-                    cosine = unit(ngram_counts(part) * self.idf) @ self.centroids.T
+                    counts = ngram_counts(part)
+                    cosine = unit(counts * self.idf) @ self.centroids.T
                     best = cosine.argmax(axis=1)
+                    least = self.least[best] * expected_share(counts)
                 for i, text in enumerate(part):
                     if not self.languages or not text or not _LETTER.search(text):
                         found.append((UNDETERMINED, 0.0, True))
                     else:
                         score = float(min(1.0, max(0.0, cosine[i, best[i]])))
-                        found.append((self.languages[best[i]], score, score < least_similarity))
+                        found.append((self.languages[best[i]], score, score < least[i]))
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
 
@@ -92,8 +117,10 @@ def _count_texts_with(batches):
 
 def _find_centroids(idf: np.ndarray, k: int):
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        x = unit(np.stack([np.frombuffer(c, dtype=np.float16) for c in group["counts"]]).astype(np.float32) * idf)
-        x = x[np.lexsort((x @ np.linspace(1, 2, BUCKETS, dtype=np.float32),))]
+        counts = np.stack([np.frombuffer(c, dtype=np.float16) for c in group["counts"]]).astype(np.float32)
+        x = unit(counts * idf)
+        order = np.lexsort((x @ np.linspace(1, 2, BUCKETS, dtype=np.float32),))
+        x, expected = x[order], expected_share(counts)[order]
         centres = [unit(x.mean(axis=0))]
         while len(centres) < min(k, len(x)):
             centres.append(x[(x @ np.stack(centres).T).max(axis=1).argmin()])
@@ -102,7 +129,13 @@ def _find_centroids(idf: np.ndarray, k: int):
             own = (x @ centres.T).argmax(axis=1)
             centres = np.stack([unit(x[own == j].mean(axis=0)) if (own == j).any() else centres[j]
                                 for j in range(len(centres))])
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centres]})
+        # A lone text can have a wrong label, so it makes no centroid beside larger groups.
+        members = np.bincount((x @ centres.T).argmax(axis=1), minlength=len(centres))
+        if members.max() > 1:
+            centres = centres[members > 1]
+        least = LEAST_SHARE * float(np.quantile(similarity_without_itself(x, centres) / expected, FARTHEST))
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centres],
+                             "least": max(LEAST_SIMILARITY, least)})
 
     return fit
 
@@ -126,15 +159,14 @@ def fit_languages(docs: DataFrame, trains: Column, text_col: str = "text", lang_
     n = sum(p["n"] for p in parts)
     texts_with = sum((np.frombuffer(p["texts_with"], dtype=np.int64) for p in parts), np.zeros(BUCKETS, dtype=np.int64))
     idf = np.log((n + 1) / (texts_with + 1)).astype(np.float32) + np.float32(0.1)
-    found = sample.groupBy("lang").applyInPandas(_find_centroids(idf, centroids), "lang string, centroid binary")
+    found = sample.groupBy("lang").applyInPandas(_find_centroids(idf, centroids), "lang string, centroid binary, least double")
     found = sorted(found.collect(), key=lambda r: (r["lang"], r["centroid"]))
     return LanguageModel([r["lang"] for r in found],
                          np.stack([np.frombuffer(r["centroid"], dtype=np.float32) for r in found]) if found
-                         else np.zeros((0, BUCKETS), dtype=np.float32), idf)
+                         else np.zeros((0, BUCKETS), dtype=np.float32), idf, np.array([r["least"] for r in found]))
 
 
-def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                least_similarity: float = LEAST_SIMILARITY) -> Column:
+def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
     """``struct(lang_pred, score, rejected)`` for each text.
 
     Texts that are null or have no letter are ``und`` with score 0 and
@@ -144,6 +176,6 @@ def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text",
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return LanguageModel(**shared.value).predict(texts.tolist(), least_similarity)
+        return LanguageModel(**shared.value).predict(texts.tolist())
 
     return predict(docs[text_col])
