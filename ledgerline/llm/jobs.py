@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, licenses, near_duplicates, neighbours, packing, page_text, pseudonyms
-from ledgerline.llm import toxicity, url_filter
+from ledgerline.llm import centroids, decontamination, language, licenses, near_duplicates, neighbours, packing, page_text
+from ledgerline.llm import pseudonyms, token_counts, toxicity, url_filter
 from ledgerline.sources.tables import read_table
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: The tokenizer that documents are measured with, and the longest context it is measured for.
+COUNTING_TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 512
 #: Used where the environment names no key; set PSEUDONYM_KEY to a secret for real data.
 DEFAULT_KEY = "not a secret"
 
@@ -22,9 +24,9 @@ def fold(id_col: str, folds: int):
     return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds))
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The text of the tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+def tokenizer_definition(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """The text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
         return f.read()
 
 
@@ -96,3 +98,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
                         language.language_of(docs, model).alias("p"))
     return found.select("doc_id", "held_out", "p.lang_pred", "p.score", "p.rejected")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, exactly the same in every run."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context window."""
+    docs = read_table(spark, data_dir, "documents")
+    tokens = token_counts.tokens_of(docs, tokenizer_definition(file=COUNTING_TOKENIZER))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
