@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import centroids, decontamination, language, licenses, near_duplicates, neighbours, packing, page_text
-from ledgerline.llm import pseudonyms, token_counts, toxicity, url_filter
+from ledgerline.llm import phrases, pseudonyms, token_counts, toxicity, url_filter
 from ledgerline.sources.tables import read_table
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -111,3 +111,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = token_counts.tokens_of(docs, tokenizer_definition(file=COUNTING_TOKENIZER))
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    found = phrases.collocations(read_table(spark, data_dir, "documents"))
+    return found.select("lang", *[F.col(c).cast("long").alias(c) if c != "phrase" else F.col(c) for c in found.columns[1:]])
