@@ -160,10 +160,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
         step += 1
     # The number of all words has the counter -1.
     full = pd.DataFrame({"counter": np.append(np.flatnonzero(since != NOT_YET), -1).astype(np.int32)})
+    full = stored(spark.createDataFrame(full, "counter int"), "frequent-counters")
     everything = counted[0]
     for more in counted[1:]:
         everything = everything.unionByName(more)
-    totals = everything.join(spark.createDataFrame(full), "counter", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    totals = everything.join(full, "counter", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(totals.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
 
 
