@@ -3,13 +3,10 @@
 The texts are dealt into shards, which are read in turn, round and round. Words
 are counted from the first shard on. As soon as both the first and the last
 words of a longer phrase have been seen often enough, that phrase is counted
-too, from the next shard on, until it has met each shard once. So lengths are
-counted side by side, and phrases with a rare part never are.
-
-Whether a phrase has been seen often enough is kept in a table of counters of
-fixed size, shared by phrases with one hash. A shared counter can only be too
-high, so it may have a rare phrase counted in vain but never misses a frequent
-one. The counts in the result are exact.
+too, from the next shard on, until it has been seen often enough itself or has
+met each shard once. So lengths are counted side by side, and phrases with a
+rare part never are. Up to here, phrases are told apart by a 32-bit hash, which
+can only make a count too high. A last reading counts those that remain exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,9 +24,10 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.words import mix
 from ledgerline.session import ship_python_code
 
-SHARDS = 3
-COUNTERS = 1 << 24
-#: Characters of one language that are counted together.
+SHARDS = 2
+#: Places of the table that tells when phrases were seen often enough; its size in bytes.
+TABLE = 1 << 25
+#: Bytes of one language that are counted together.
 SLICE = 1 << 22
 NOT_YET = 255
 
@@ -40,8 +37,8 @@ _LOWER[65:91] += 32
 _IS_WORD = ~np.isin(np.arange(256), np.frombuffer(BLANKS + BREAKS, dtype=np.uint8))
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, dtype=np.uint8))
 
-COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64()), ("counter", pa.int32()),
-                     ("start", pa.int32())])
+COUNTED = pa.schema([("counter", pa.int32()), ("n", pa.int64()), ("start", pa.int32())])
+FOUND = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
 def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -56,44 +53,56 @@ def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.append(piece[1:] == piece[:-1], False)[:len(starts)]
 
 
-def count_phrases(lang: str, texts: list[bytes], since: np.ndarray, step: int, longest: int, shards: int):
-    """Counts of the phrases that take part in ``step``, one record batch for each length.
+def _phrases(lang: str, texts: list[bytes], since: np.ndarray, step: int, longest: int, spell: bool = False):
+    """The phrases of each length whose parts are frequent by ``step``.
 
-    ``since`` tells for each counter at which step it reached the threshold.
+    ``since`` tells for each place of the table at which step a phrase there was
+    seen often enough. Yields how often each phrase occurs, its hash, its place
+    in the table, the step from which it is counted and, if asked for, its text.
     """
     words, joined = _words(texts)
-    codes = words.indices.to_numpy().astype(np.int64)
-    spelt = words.dictionary
+    codes, spelt = words.indices.to_numpy().astype(np.int64), words.dictionary
     seed = zlib.crc32(lang.encode())
     own = np.array([zlib.crc32(w.encode(), seed) for w in spelt.to_pylist()], dtype=np.uint64)
-    if step < shards:
-        yield pa.record_batch([[lang], [""], [0], [len(codes)], [-1], [0]], schema=COUNTED)
-    # For each length: where its phrases begin, which phrase that is, and each phrase's text, hash, count and first step.
+    # Where phrases stand and which they are; then each phrase's text, hash and first step.
     at, which, phrases, hashes, start = np.arange(len(codes)), codes, spelt, mix(own), np.zeros(len(spelt), dtype=np.int64)
     for length in range(1, longest + 1):
-        counters = (hashes & np.uint64(len(since) - 1)).astype(np.int32)
-        active = np.flatnonzero((start <= step) & (step < start + shards))
-        if len(active):
-            counts = np.bincount(which, minlength=len(start))[active]
-            yield pa.record_batch([pa.repeat(lang, len(active)), phrases.take(pa.array(active)).cast(pa.string()),
-                                   np.full(len(active), length), counts, counters[active], start[active]], schema=COUNTED)
-        if length == longest:
+        counters = (hashes >> np.uint64(32)).astype(np.uint32)
+        places = counters & np.uint32(len(since) - 1)
+        yield np.bincount(which, minlength=len(start)), counters, places, start, phrases
+        if length == longest or not len(which):
             return
         # A longer phrase is two that overlap in all but one word, both frequent by now.
-        usable = np.maximum(since[counters].astype(np.int64) + 1, start)
+        usable = np.maximum(since[places].astype(np.int64) + 1, start)
         ready = np.flatnonzero(usable[which] <= step)
         at, which = at[ready], which[ready]
         pairs = np.flatnonzero((np.diff(at) == 1) & joined[at[:-1]])
-        last = codes[at[pairs] + length]
-        both = which[pairs] * len(spelt) + last
-        keys, first, again = np.unique(both, return_index=True, return_inverse=True)
-        head, tail = keys // max(len(spelt), 1), keys % max(len(spelt), 1)
+        keys, first, again = np.unique(which[pairs] * len(spelt) + codes[at[pairs] + length], return_index=True, return_inverse=True)
+        head, tail = keys // len(spelt), keys % len(spelt)
         start = np.maximum(usable[which[pairs]], usable[which[pairs + 1]])[first]
         hashes = mix(hashes[head] * np.uint64(31) + own[tail])
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(head)), spelt.take(pa.array(tail)), pa.scalar(" ", pa.large_string()))
+        if spell:
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(head)), spelt.take(pa.array(tail)), pa.scalar(" ", pa.large_string()))
         at, which = at[pairs], again
 
 
+def count_step(lang: str, texts: list[bytes], since: np.ndarray, step: int, longest: int, shards: int):
+    """Counts, by hash, of the phrases that take part in ``step`` and are not yet known to be frequent."""
+    for counts, counters, places, start, _ in _phrases(lang, texts, since, step, longest):
+        active = (start <= step) & (step < start + shards) & (since[places] == NOT_YET)
+        yield pa.record_batch([counters[active].view(np.int32), counts[active], start[active]], schema=COUNTED)
+
+
+def count_frequent(lang: str, texts: list[bytes], since: np.ndarray, longest: int):
+    """Counts of the phrases that may be frequent, and of all words as the phrase of length 0."""
+    for length, (counts, _, places, _, phrases) in enumerate(_phrases(lang, texts, since, NOT_YET - 1, longest, True), 1):
+        if length == 1:
+            yield pa.record_batch([[lang], [""], [0], [counts.sum()]], schema=FOUND)
+        kept = np.flatnonzero(since[places] != NOT_YET)
+        yield pa.record_batch([pa.repeat(lang, len(kept)), phrases.take(pa.array(kept)).cast(pa.string()), np.full(len(kept), length),
+                               counts[kept]], schema=FOUND)
+
+
 def _parts(text: bytes):
     """A long text cut where a piece ends."""
     at = 0
@@ -104,7 +113,8 @@ def _parts(text: bytes):
     yield text[at:]
 
 
-def _count_texts(since, step: int, longest: int, shards: int):
+def _by_language(count, since, *options):
+    """Runs ``count`` on the texts of one language at a time, about ``SLICE`` bytes together."""
     def run(batches):
         waiting, size = defaultdict(list), defaultdict(int)
         for batch in batches:
@@ -113,14 +123,14 @@ def _count_texts(since, step: int, longest: int, shards: int):
                     waiting[lang].append(part)
                     size[lang] += len(part) + 1
                     if size[lang] >= SLICE:
-                        yield from count_phrases(lang, waiting.pop(lang), since.value, step, longest, shards)
+                        yield from count(lang, waiting.pop(lang), since.value, *options)
                         del size[lang]
             while sum(size.values()) >= 2 * SLICE:
                 lang = max(size, key=size.get)
-                yield from count_phrases(lang, waiting.pop(lang), since.value, step, longest, shards)
+                yield from count(lang, waiting.pop(lang), since.value, *options)
                 del size[lang]
         for lang, texts in waiting.items():
-            yield from count_phrases(lang, texts, since.value, step, longest, shards)
+            yield from count(lang, texts, since.value, *options)
 
     return run
 
@@ -134,37 +144,26 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
     all its words.
     """
     ship_python_code()
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(docs[lang_col], F.lit("und")).alias("lang"), docs[text_col].alias("text")).where("text IS NOT NULL")
-    since = np.full(COUNTERS, NOT_YET, dtype=np.uint8)
-    counted, open_counters, step, last = [], None, 0, shards - 1
+    since = np.full(TABLE, NOT_YET, dtype=np.uint8)
+    waiting, step, last = None, 0, shards - 1
     while step <= last:
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        count = _count_texts(spark.sparkContext.broadcast(since), step, longest, shards)
-        now = stored(shard.mapInArrow(count, "lang string, phrase string, words int, n long, counter int, start int"),
-                     "phrase-counts")
-        counted.append(now)
-        # Counters still below the threshold are carried on, until the last phrase on them has met all shards.
-        seen = now.where("words > 0").select("counter", "n", "start", "words")
-        sums = stored((seen.unionByName(open_counters) if open_counters else seen).groupBy("counter").agg(
-            F.sum("n").alias("n"), F.max("start").alias("start"), F.min("words").alias("words")), "phrase-counters")
-        # No more numbers than the table has counters.
-        reached = sums.where(F.col("n") >= least).select("counter", "words").toPandas()
-        reached = reached[since[reached["counter"]] == NOT_YET]
+        counts = shard.mapInArrow(_by_language(count_step, context.broadcast(since), step, longest, shards), "counter int, n long, start int")
+        sums = (counts.unionByName(waiting) if waiting else counts).groupBy("counter").agg(F.sum("n").alias("n"), F.max("start").alias("start"))
+        frequent, unfinished = F.col("n") >= least, F.col("start") + shards - 1 > step
+        sums = stored(sums.where(frequent | unfinished), "phrase-counters")
+        # No more numbers than the table has places.
+        places = sums.where(frequent).select(F.col("counter").bitwiseAND(TABLE - 1).alias("place")).distinct().toPandas()["place"]
         since = since.copy()
-        since[reached["counter"]] = step
-        # From here on, only phrases of full length are new.
-        if step < shards * (longest - 1) and (reached["words"] < longest).any():
-            last = max(last, step + shards)
-        open_counters = sums.where((F.col("n") < least) & (F.col("start") + shards - 1 > step))
+        since[places] = np.minimum(since[places], step)
+        if len(places):
+            last = min(step + shards, shards * longest - 1)
+        waiting = sums.where(~frequent & unfinished)
         step += 1
-    # The number of all words has the counter -1.
-    full = pd.DataFrame({"counter": np.append(np.flatnonzero(since != NOT_YET), -1).astype(np.int32)})
-    full = stored(spark.createDataFrame(full, "counter int"), "frequent-counters")
-    everything = counted[0]
-    for more in counted[1:]:
-        everything = everything.unionByName(more)
-    totals = everything.join(full, "counter", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(_by_language(count_frequent, context.broadcast(since), longest), "lang string, phrase string, words int, n long")
+    totals = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(totals.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
 
 
