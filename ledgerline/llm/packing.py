@@ -25,9 +25,12 @@ DIMENSIONS = 4
 BITS = 8
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
-#: The curve is cut into this many ranges, and documents at one place into this many parts.
-RANGES, PARTS = 256, 64
-_WORD_CACHE = 1_000_000
+#: The curve is cut into ranges of about so many tokens, but into no more ranges than this.
+RANGE_TOKENS, RANGES = 1 << 14, 1 << 14
+#: Bytes that a task may keep of words and their tokens; then it begins to learn words anew.
+WORD_CACHE = 64 << 20
+#: What Python needs for a word and its tokens besides their letters and ids.
+_WORD_BYTES = 200
 
 
 def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -72,6 +75,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.size = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -102,12 +106,13 @@ class WordTokens:
             self.known.update(zip(new, self._encode(new)))
         self.known.update({word: self.known[stem] + self.marks[mark] for word, (stem, mark) in stems.items()})
         self.known.update(zip(others, self._encode(others)))
+        self.size += sum(_WORD_BYTES + 2 * len(word) + len(self.known[word]) for word in words)
 
     def encode(self, texts, end: int) -> list[bytes]:
         """The ids of each text, with ``end`` behind them."""
-        if len(self.known) > _WORD_CACHE:
+        if self.size > WORD_CACHE:
             self.known.clear()
-            self.marks = {"": b""}
+            self.marks, self.size = {"": b""}, 0
         texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         self.learn(list(set().union(*texts).difference(self.known)))
         last = np.array([end], dtype=self.kind).tobytes()
@@ -177,11 +182,19 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
         p = np.stack(points.to_list()) if len(points) else np.zeros((0, DIMENSIONS))
         return pd.Series(hilbert_place(np.stack([np.searchsorted(m, p[:, d]) for d, m in enumerate(marks)], axis=1)))
 
-    layout = coded.select("id", "tokens", "n", place("point").alias("place"))
-    total_bits = DIMENSIONS * BITS
-    layout = layout.withColumn("stretch", F.shiftright("place", total_bits - 8) * PARTS
-                               + F.pmod(F.xxhash64("id"), F.lit(PARTS)))
-    # At most RANGES * PARTS rows, so one task can add them up.
+    # Ranges end at quantiles. A place with very many documents has several of them, and its documents are dealt out.
+    placed = coded.select("id", "n", "tokens", place("point").alias("place"))
+    ranges = min(RANGES, (placed.agg(F.sum("n")).first()[0] or 0) // RANGE_TOKENS + 1)
+    steps = np.linspace(0, 1, ranges + 1)[1:-1].tolist() or [1.0]
+    ends = np.array(placed.agg(F.percentile_approx("place", steps, 4 * RANGES)).first()[0] or [0])
+
+    @F.pandas_udf("int")
+    def range_of(places: pd.Series, dealt: pd.Series) -> pd.Series:
+        first, last = np.searchsorted(ends, places, "left"), np.searchsorted(ends, places, "right")
+        return pd.Series(first + dealt % (last - first + 1))
+
+    layout = placed.withColumn("stretch", range_of("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30))))
+    # No more rows than ranges, so one task can add them up.
     sizes = layout.groupBy("stretch").agg(F.sum("n").alias("size"))
     before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("stretch", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"))
