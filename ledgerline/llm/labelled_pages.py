@@ -36,4 +36,16 @@ LABELLED_PAGES = [
     <div class="sidebar widget"><p>About the author: bakes and writes.</p></div><div class="promo ad"><p>Our new oven is here.</p></div>
     <div class="comments-area"><ol><li><p>My loaf came out flat, what now?</p></li><li><p>More water.</p></li></ol></div></div>
     <div class="breadcrumbs"><a href="/">Home</a></div><footer class="footer"><ul><li><a href="/t">Terms</a></li></ul></footer></body></html>""",
+    f"""<html><body><header><nav><a href="/">Home</a></nav></header><article data-label="main"><h1>Salt roads</h1><p>{_WORDS}</p>
+    <aside class="sidebar" data-label="rest"><h3>In brief</h3><p>Three mines are still open to visitors.</p></aside><p>{_WORDS}</p>
+    <div class="notice" data-label="rest"><p>This page uses cookies to count its readers.</p></div><p>It paid for the bridge.</p>
+    <form class="subscribe" data-label="rest"><p>Write to us and we answer each letter.</p><label>Name</label><button>Send</button></form>
+    <p>{_WORDS}</p><section class="comments" data-label="rest"><h2>Comments</h2><div class="comment"><p>My uncle drove that road for years.</p></div></section>
+    <footer data-label="rest"><p>Printed in the old town. All rights reserved.</p><a href="/i">Imprint</a></footer></article></body></html>""",
+    f"""<html><body><main data-label="main"><nav class="menu" data-label="rest"><ul><li><a href="/a">All parts</a></li></ul></nav>
+    <h1>Night trains</h1><p>{_WORDS}</p><div class="advert" data-label="rest"><p>Sleep well on our new mattress, now cheaper.</p></div>
+    <p>{_WORDS}</p><form data-label="rest"><p>Sign up for the timetable by post.</p><button>Sign up</button></form><p>One line is left.</p>
+    <aside data-label="rest"><p>The author has taken every train in this list.</p></aside><p>{_WORDS}</p>
+    <div class="cookie-notice" data-label="rest"><p>Your visit is counted without your name.</p></div>
+    <footer class="article-footer" data-label="rest"><p>First printed in the spring issue.</p></footer></main></body></html>""",
 ]

@@ -9,7 +9,6 @@ language's own training texts are is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +34,6 @@ LEAST_SIMILARITY = 0.02
 ENOUGH_NGRAMS = 100
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
@@ -90,7 +88,7 @@ class LanguageModel:
                     best = cosine.argmax(axis=1)
                     least = self.least[best] * expected_share(counts)
                 for i, text in enumerate(part):
-                    if not self.languages or not text or not _LETTER.search(text):
+                    if not self.languages or not text or not any(map(str.isalpha, text)):
                         found.append((UNDETERMINED, 0.0, True))
                     else:
                         score = float(min(1.0, max(0.0, cosine[i, best[i]])))

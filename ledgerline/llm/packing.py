@@ -9,16 +9,16 @@ line is cut every ``length`` tokens, so only the last sequence can have room.
 from __future__ import annotations
 
 import os
-import zlib
+import re
 from string import punctuation
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
-from ledgerline.llm.words import text_slices
+from ledgerline.llm.words import SLICE, mix, text_slices
 from ledgerline.session import ship_python_code
 
 DIMENSIONS = 4
@@ -27,10 +27,10 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 #: The curve is cut into ranges of about so many tokens, but into no more ranges than this.
 RANGE_TOKENS, RANGES = 1 << 14, 1 << 14
-#: Bytes that a task may keep of words and their tokens; then it begins to learn words anew.
-WORD_CACHE = 64 << 20
-#: What Python needs for a word and its tokens besides their letters and ids.
-_WORD_BYTES = 200
+#: Words whose tokens a task remembers, in about 25 bytes each; then it begins to learn words anew.
+WORDS = 1 << 20
+#: White space at which texts of any length can be cut without changing a token.
+SPACE = re.compile(rb"[ \n]")
 
 
 def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -63,10 +63,11 @@ def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 class WordTokens:
     """Token ids of texts as little-endian bytes, two for each id if they fit.
 
-    The tokenizer never joins characters across spaces, so each word is
-    encoded once and then looked up. It ignores case and parts letters from
-    marks, so words of letters are encoded in lower case and without the marks
-    behind them, all new ones as one text that is cut where a word ends.
+    The tokenizer never joins characters across spaces, so each word is encoded
+    once, found again by a 64-bit hash, and its ids are copied wherever it
+    occurs. The tokenizer ignores case and parts letters from marks, so new
+    words of letters are encoded in lower case and without the marks behind
+    them, all as one text that is cut where a word ends.
     """
 
     def __init__(self, definition: str):
@@ -74,18 +75,21 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.size = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {"": b""}
+        self._forget()
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.kind).tobytes()
-                for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def _forget(self) -> None:
+        # For each known word, by hash: where its ids begin in ``ids``, and how many it has.
+        self.hashes, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=self.kind)
+        self.begins, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
-    def learn(self, words: list[str]) -> None:
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word."""
         stems, others = {}, []
         for word in words:
             stem = word.rstrip(punctuation)
@@ -94,29 +98,70 @@ class WordTokens:
                 stems[word] = small, word[len(stem):]
             else:
                 others.append(word)
-        marks = list({mark for _, mark in stems.values()}.difference(self.marks))
-        self.marks.update(zip(marks, self._encode(marks)))
-        new = list({stem for stem, _ in stems.values()}.difference(self.known))
+        marks = list({mark for _, mark in stems.values()})
+        known = dict(zip(marks, self._encode(marks)))
+        new = list({stem for stem, _ in stems.values()})
         ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype=self.kind)
         stops = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.zeros(0, dtype=np.int64)
-        if len(stops) == len(new):
-            ends, code = (stops * self.kind.itemsize).tolist(), ids.tobytes()
-            self.known.update(zip(new, map(code.__getitem__, map(slice, [0, *ends[:-1]], ends))))
-        else:
-            self.known.update(zip(new, self._encode(new)))
-        self.known.update({word: self.known[stem] + self.marks[mark] for word, (stem, mark) in stems.items()})
-        self.known.update(zip(others, self._encode(others)))
-        self.size += sum(_WORD_BYTES + 2 * len(word) + len(self.known[word]) for word in words)
+        cut = [ids[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+        alone = dict(zip(new, cut if len(cut) == len(new) else self._encode(new)))
+        whole = dict(zip(others, self._encode(others)))
+        for word, (stem, mark) in stems.items():
+            whole[word] = np.concatenate([alone[stem], known[mark]]) if mark else alone[stem]
+        return [whole[word] for word in words]
+
+    def _learn(self, words: np.ndarray, spelt: list[str]) -> None:
+        ids = self.encode_words(spelt)
+        counts = np.array([len(i) for i in ids], dtype=np.int32)
+        at = np.searchsorted(self.hashes, words)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts, self.hashes = np.insert(self.counts, at, counts), np.insert(self.hashes, at, words)
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def _encode_slice(self, texts: list[bytes]) -> list[bytes]:
+        data = b"\n".join(texts) + b"\n"
+        letters = np.frombuffer(data, dtype=np.uint8)
+        inside = (letters != 32) & (letters != 10)
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+        if not len(starts):
+            return [b""] * len(texts)
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
+        hashes = np.add.reduceat(mix(letters[inside].astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first)
+        words, sample, same = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, words)
+        new = np.append(self.hashes, np.uint64(0))[at] != words
+        new[at == len(self.hashes)] = True
+        self._learn(words[new], [data[a:a + n].decode("utf-8", "replace") for a, n in zip(starts[sample[new]].tolist(), lengths[sample[new]].tolist())])
+        at = np.searchsorted(self.hashes, words)[same]
+        counts = self.counts[at]
+        ends = np.cumsum(counts, dtype=np.int64)
+        line = self.ids[np.repeat(self.begins[at] - ends + counts, counts) + np.arange(ends[-1])].tobytes()
+        stops = np.concatenate([[0], ends])[np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))] * self.kind.itemsize
+        return [line[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
 
     def encode(self, texts, end: int) -> list[bytes]:
         """The ids of each text, with ``end`` behind them."""
-        if self.size > WORD_CACHE:
-            self.known.clear()
-            self.marks, self.size = {"": b""}, 0
-        texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(list(set().union(*texts).difference(self.known)))
         last = np.array([end], dtype=self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in texts]
+        found = []
+        for a, b in text_slices(texts):
+            coded = [(t or "").encode("utf-8", "replace") for t in texts[a:b]]
+            *short, long = coded
+            found += self._encode_slice(short) if short else []
+            found.append(b"".join(self._encode_slice([part])[0] for part in _parts(long)))
+        return [ids + last for ids in found]
+
+
+def _parts(text: bytes):
+    """A long text cut at white space."""
+    at = 0
+    while len(text) - at > SLICE and (cut := SPACE.search(text, at + SLICE)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
 
 
 def _tokenize(definition, end: int):
@@ -126,8 +171,9 @@ def _tokenize(definition, end: int):
         coder = WordTokens(definition.value)
         random = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
-            for a, b in text_slices(batch["text"].tolist()):
-                ids = coder.encode(batch["text"].iloc[a:b], end)
+            texts = batch["text"].tolist()
+            for a, b in text_slices(texts):
+                ids = coder.encode(texts[a:b], end)
                 points = []
                 for code in ids:
                     own, n = np.unique(np.frombuffer(code, dtype=coder.kind) & 0xFFFF, return_counts=True)
@@ -206,12 +252,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
         "tokens binary").withColumnRenamed("id", id_col)
 
 
-def ids_checksum(pieces: DataFrame):
+def ids_checksum(pieces: DataFrame) -> Column:
     """CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
-
-    @F.pandas_udf("long")
-    def checksum(tokens: pd.Series, length: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.frombuffer(t, dtype=f"<u{len(t) // n}").astype("<u4").tobytes())
-                          for t, n in zip(tokens, length)], dtype="int64")
-
-    return checksum(pieces["tokens"], pieces["length"])
+    # Two bytes of an id become four by adding zeros, which are four digits in hexadecimal text.
+    widened = F.unhex(F.regexp_replace(F.hex("tokens"), "(.{4})", "$10000"))
+    return F.crc32(F.when(F.octet_length("tokens") == 4 * F.col("length"), F.col("tokens")).otherwise(widened))

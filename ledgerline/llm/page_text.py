@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.labelled_pages import LABELLED_PAGES
 from ledgerline.session import ship_python_code
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+#: A quote opens a value only right behind an equals sign; elsewhere it is a character like any other.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 #: Elements whose content is not markup, and of these the ones never shown as text of the page.
@@ -55,9 +56,13 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     Unclosed and wrongly nested elements are tolerated. An empty run marks the border of a block.
     """
     elements, runs = [Element("page", (), "rest", -1)], []
+    # No tag ends behind the last of these, so none is searched there, nor in a comment left open.
+    last = page.rfind(">") + 1
+    opened = page.find("<!--", last)
+    page = page if opened < 0 else page[:opened]
     open_blocks, links, at = [0], 0, 0
     while True:
-        m = _MARKUP.search(page, at)
+        m = _MARKUP.search(page, at, last)
         text = page[at:m.start() if m else len(page)]
         if text:
             runs.append((open_blocks[-1], text))
@@ -68,6 +73,8 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             return elements, runs
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
+            if at == last and m[0].startswith("<!--") and not m[0].endswith("-->"):
+                return elements, runs
             continue
         if tag == "a":
             links = 0 if m[1] else 1

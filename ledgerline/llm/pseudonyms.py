@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card numbers, telephone numbers, dates, IP addresses and e-mail names are found
-by pattern and checked (Luhn digit, real calendar date, octets up to 255). What
+Card numbers, telephone numbers, dates, IP addresses, e-mail names and secrets
+such as access tokens are found by pattern and checked (Luhn digit, real calendar date, octets up to 255). What
 passes becomes a number in the range of its format, a keyed
 Feistel network permutes that range, and the result is written back in the same
 format. Equal values therefore get equal pseudonyms in all documents, different
@@ -21,7 +21,9 @@ CARD = r"(?<![\w.-])(?:\d{16}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![\w-])"
 PHONE = r"(?<![\w.])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/-])(?:1[89]|2[01])\d{2}-\d{2}-\d{2}(?![\w/-])"
-ANY = "|".join((EMAIL, CARD, PHONE, ADDRESS, DATE))
+#: A value of 16 characters or more behind a name that says it is secret.
+SECRET = r"(?i:token|secret|password|passwd|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?[A-Za-z0-9+/_-]{16,128}"
+ANY = "|".join((EMAIL, CARD, PHONE, ADDRESS, DATE, SECRET))
 
 
 def permuted(value: Column, left: int, right: int, key: str, tweak: str) -> Column:
@@ -112,10 +114,20 @@ def email_pseudonym(found: Column, key: str) -> Column:
     return F.concat(name, F.lit("@mail.invalid"))
 
 
+def secret_pseudonym(found: Column, key: str) -> Column:
+    """As many keyed hexadecimal digits, in capitals if the secret has no small letters; nobody needs the secret back."""
+    named = r"^(.*?[=:]\s*[\"']?)([A-Za-z0-9+/_-]+)$"
+    secret = F.regexp_extract(found, named, 2)
+    digits = F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), F.lit(part), secret), 256) for part in ("secret", "more")])
+    new = F.substring(digits, F.lit(1), F.length(secret))
+    return F.concat(F.regexp_extract(found, named, 1), F.when(secret.rlike("[a-z]"), new).otherwise(F.upper(new)))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """What replaces one match of ``ANY``; the match itself where it proves not to be valid."""
     return F.coalesce(
-        F.when(found.contains("@"), email_pseudonym(found, key))
+        F.when(found.rlike(f"^(?:{SECRET})$"), secret_pseudonym(found, key))
+        .when(found.contains("@"), email_pseudonym(found, key))
         .when(found.rlike(f"^(?:{DATE})$"), date_pseudonym(found, key))
         .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), address_pseudonym(found, key))
         .when(F.length(_digits(found)) == 16, card_pseudonym(found, key))
