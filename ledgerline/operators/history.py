@@ -50,12 +50,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
         *[c for c in valid.columns if c not in ("merge", "change")], "change")
 
 
-def merge_history(spark: SparkSession, path: str, calls: DataFrame) -> None:
-    """Apply pay calls that come after all merged ones; calls merged before are ignored."""
+def merge_history(spark: SparkSession, path: str, calls: DataFrame, through: int | None = None) -> None:
+    """Apply pay calls that come after all merged ones; calls merged before are ignored.
+
+    ``through`` is the last ``seq`` of the feed that the batch covers. With it, a
+    batch without pay calls is a merge too, one that leaves every version as it was.
+    """
     merge, last_seq = _last_merge(spark, path)
     new = calls if last_seq is None else calls.where(F.col("seq") > last_seq)
-    top = new.agg(F.max("seq")).first()[0]
-    if top is not None:
+    top = new.agg(F.max("seq")).first()[0] if through is None else through
+    if top is not None and (last_seq is None or top > last_seq):
         _write(_next_versions(read_history(spark, path), new), path, merge + 1, top)
 
 

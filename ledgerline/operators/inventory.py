@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.orders import distinct_items, is_pending
+from ledgerline.operators.scan import Scan, ordered_scan, time_bucket
+
 
 def inventory_by_warehouse(inventories: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
     """Per warehouse (all of them): stocked rows, units, value at standard cost,
@@ -60,3 +63,30 @@ def warehouse_top_products(inventories: DataFrame, k: int = 3) -> DataFrame:
               .withColumn("rank", F.row_number().over(w)))
     return (ranked.filter(F.col("rank") <= k)
             .select("warehouse_id", F.col("rank").cast("int"), "product_id", "quantity"))
+
+
+def allocate_stock(orders: DataFrame, items: DataFrame, inventories: DataFrame) -> DataFrame:
+    """Give the stock on hand to the lines of pending orders, oldest orders first.
+
+    A line gets what the lines before it leave of its product's stock, up to its
+    quantity. What they take is the running sum of their quantities, capped by
+    the stock, so no balance has to be carried from line to line and a product
+    on very many orders is split by order date. A line whose quantity is not
+    positive gets and takes nothing; a missing or negative stock is none.
+    Returns the line with ``allocated``.
+    """
+    pending = orders.where(is_pending(F.col("status"))).select("order_id", "order_date")
+    lines = distinct_items(items).join(pending, "order_id").withColumn("wanted", F.greatest("quantity", F.lit(0).cast("decimal(8,2)")))
+    running = ordered_scan(lines, ["product_id"], ["order_date", "order_id", "item_id", "quantity", "unit_price"],
+                           time_bucket("order_date"), [Scan("through", "sum", F.col("wanted"))])
+    stock = inventories.groupBy("product_id").agg(F.sum("quantity").cast("decimal(20,2)").alias("stock"))
+    left = F.greatest(F.coalesce("stock", F.lit(0)) - (F.col("through") - F.col("wanted")), F.lit(0))
+    return running.join(stock, "product_id", "left").select(
+        "order_id", "item_id", "product_id", "quantity", "unit_price", F.least("wanted", left).cast("decimal(8,2)").alias("allocated"))
+
+
+def mark_complete_orders(allocated: DataFrame) -> DataFrame:
+    """Adds ``order_complete``: every line of the order got at least its quantity."""
+    short = allocated.where("allocated < quantity").select("order_id", F.lit(False).alias("_short")).distinct()
+    return allocated.join(short, "order_id", "left").select(
+        *allocated.columns, F.coalesce("_short", F.lit(True)).alias("order_complete"))

@@ -35,8 +35,13 @@ def exact_median(df: DataFrame, value: str, keys: list[str] | None = None,
     scan bucket covers; it bounds the rows a single window task sees.
     """
     keys = list(keys or [])
+    return median_of_counts(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), value, keys, bucket_width)
+
+
+def median_of_counts(counts: DataFrame, value: str, keys: list[str], bucket_width: float = 100.0) -> DataFrame:
+    """``exact_median`` from a table of values that occur ``_c`` times each."""
     v = F.col(value)
-    vc = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    vc = counts.filter(v.isNotNull())
     bucket = F.floor(v / F.lit(bucket_width)).cast("long")
     scanned = ordered_scan(vc, keys, [value], bucket, [Scan("_cum", "sum", F.col("_c"))])
     if keys:
@@ -96,7 +101,11 @@ def salary_modes(payroll: DataFrame) -> DataFrame:
 
 def salary_modes_by_edlevel(payroll: DataFrame) -> DataFrame:
     """``salary_modes`` within each education level, rows without a level being one of their own."""
-    counts = payroll.groupBy("edlevel", "salary").agg(F.count(F.lit(1)).alias("freq"))
+    return modes_of_counts(payroll.groupBy("edlevel", "salary").agg(F.count(F.lit(1)).alias("freq")))
+
+
+def modes_of_counts(counts: DataFrame) -> DataFrame:
+    """``salary_modes_by_edlevel`` from a table of salaries that occur ``freq`` times each."""
     top = counts.groupBy(F.col("edlevel").alias("level")).agg(F.max("freq").alias("top"))
     mode = F.when((F.col("freq") == F.col("top")) & (F.col("top") > 1), F.col("salary"))
     joined = counts.join(top, F.col("edlevel").eqNullSafe(F.col("level")))

@@ -6,10 +6,13 @@ job writes to a new path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.integrity import long_names
+from ledgerline.operators.hierarchy import subtree_removal
+from ledgerline.operators.integrity import long_names, row_key
 from ledgerline.operators.scan import Scan, ordered_scan, seq_bucket
 from ledgerline.schema import SPECS, TableSpec
 
@@ -132,3 +135,73 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, keys: DataFrame,
         out[name] = (flagged.filter(hit).select(*df.columns), flagged.filter(~hit).select(*df.columns))
         gone[name] = out[name][0].select(spec.key[0]).distinct()
     return out
+
+
+def _parents_first(names: list[str], specs: dict[str, TableSpec]) -> list[str]:
+    order: list[str] = []
+    while len(order) < len(names):
+        free = [n for n in names if n not in order
+                and all(fk.parent in (*order, n) or fk.parent not in names for fk in specs[n].foreign_keys)]
+        if not free:
+            raise ValueError("tables that refer to each other in a ring cannot be ordered")
+        order += free
+    return order
+
+
+def delete_rows(tables: dict[str, DataFrame], keys: dict[str, DataFrame], path: str,
+                specs: dict[str, TableSpec] = SPECS) -> DataFrame:
+    """Delete rows of any tables and follow every foreign key until nothing changes.
+
+    ``keys`` holds the key values to delete for each table named. Rows that
+    refer to a deleted row go too, at any depth, also within one table; where a
+    reference is declared 'set_null', the row stays and loses its reference.
+    Parents are settled before their children and hierarchies by pointer
+    jumping, so no table is judged twice. Each table that a deletion can reach
+    is written once to ``path``, with its deleted rows apart; read it with
+    ``table_after_delete``.
+
+    Returns ``table_name``, ``row_key``, ``action`` ('deleted' or 'cleared') and
+    ``n``, the number of rows.
+    """
+    gone: dict[str, DataFrame] = {}
+    report = []
+    for name in _parents_first(list(tables), specs):
+        spec, rows = specs[name], tables[name]
+        deleted, cleared, own = F.lit(False), {}, None
+        if name in keys:
+            asked = keys[name].select(*spec.key).dropna().distinct().withColumn("_asked", F.lit(True))
+            rows, deleted = rows.join(asked, list(spec.key), "left"), F.col("_asked").isNotNull()
+        for i, fk in enumerate(spec.foreign_keys):
+            if fk.parent == name:
+                own = fk
+            elif fk.parent in gone:
+                parents = gone[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+                rows = rows.join(parents.withColumn(f"_gone{i}", F.lit(True)), fk.column, "left")
+                hit = F.col(f"_gone{i}").isNotNull()
+                if fk.on_delete == "set_null":
+                    cleared[fk.column] = hit
+                else:
+                    deleted = deleted | hit
+        if rows is tables[name]:
+            continue
+        if own:
+            chain = tables[name].select(F.col(own.parent_column).alias("employee_id"), F.col(own.column).alias("manager_id"))
+            below = subtree_removal(chain, rows.where(deleted).select(F.col(own.parent_column).alias("employee_id")))
+            rows = rows.join(below.select(F.col("employee_id").alias(own.parent_column), F.lit(True).alias("_below")), own.parent_column, "left")
+            deleted = deleted | F.col("_below").isNotNull()
+        action = F.when(deleted, "deleted").when(reduce(lambda a, b: a | b, cleared.values(), F.lit(False)), "cleared").otherwise("kept")
+        judged = rows.select(*[F.when(~cleared[c] | deleted, F.col(c)).alias(c) if c in cleared else F.col(c) for c in tables[name].columns],
+                             action.alias("action"))
+        judged.write.partitionBy("action").parquet(f"{path}/{name}")
+        stored = judged.sparkSession.read.schema(judged.schema).parquet(f"{path}/{name}")
+        report.append(stored.where("action != 'kept'").groupBy(row_key(spec).alias("row_key"), "action").agg(F.count("*").alias("n"))
+                      .select(F.lit(name).alias("table_name"), "row_key", "action", "n"))
+        removed = stored.where("action = 'deleted'")
+        if not removed.isEmpty():
+            gone[name] = removed
+    return reduce(DataFrame.unionByName, report)
+
+
+def table_after_delete(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table as ``delete_rows`` left it."""
+    return spark.read.parquet(f"{path}/{name}").where("action != 'deleted'").drop("action")

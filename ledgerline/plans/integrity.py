@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import hierarchy as hier
 from ledgerline.operators import integrity as integ
 from ledgerline.operators.orders import order_totals
-from ledgerline.operators.tables import cascade_delete, widen_column
+from ledgerline.operators.tables import cascade_delete, delete_rows, widen_column
 from ledgerline.schema import LOAD_ORDER, SPECS
 from ledgerline.session import run_dir, shared_dir
 from ledgerline.sources.calls import read_calls
@@ -168,6 +168,29 @@ SALESMAN_UNASSIGN_SQL = EMPLOYEE_SUBTREE_REMOVAL_SQL.replace(
     "SELECT order_id, salesman_id AS old_salesman_id FROM customer_orders "
     "WHERE salesman_id IN (SELECT employee_id FROM walk)")
 
+ORDER_TABLES = ("regions", "countries", "warehouses", "products", "inventories", "customers", "employees",
+                "customer_orders", "order_items")
+
+_GONE = {"regions": "region_id = 1", "countries": "region_id IN (SELECT region_id FROM gone_regions)",
+         "warehouses": "country_id IN (SELECT country_id FROM gone_countries)", "products": "category_id = 5",
+         "inventories": "product_id IN (SELECT product_id FROM gone_products) "
+                        "OR warehouse_id IN (SELECT warehouse_id FROM gone_warehouses)",
+         "customers": "customer_id IN (SELECT customer_id FROM call_log WHERE routine = 'remove_customer')",
+         "employees": "employee_id IN (SELECT employee_id FROM walk)",
+         "customer_orders": "customer_id IN (SELECT customer_id FROM gone_customers)",
+         "order_items": "order_id IN (SELECT order_id FROM gone_customer_orders) "
+                        "OR product_id IN (SELECT product_id FROM gone_products)"}
+SCHEMA_CASCADE_DELETE_SQL = (
+    "WITH RECURSIVE walk(employee_id) AS (SELECT employee_id FROM employees WHERE employee_id IN "
+    "(SELECT employee_id FROM call_log WHERE routine = 'remove_employee') UNION "
+    "SELECT e.employee_id FROM walk w JOIN employees e ON e.manager_id = w.employee_id),\n"
+    + ",\n".join(f"gone_{t} AS (SELECT * FROM {t} WHERE {rule})" for t, rule in _GONE.items())
+    + "\n" + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, {_key_text_sql(SPECS[t])} AS row_key, 'deleted' AS action, COUNT(*) AS n FROM gone_{t} GROUP BY 2"
+        for t in ORDER_TABLES)
+    + "\nUNION ALL\nSELECT 'customer_orders', CAST(order_id AS VARCHAR), 'cleared', COUNT(*) FROM customer_orders "
+      "WHERE salesman_id IN (SELECT employee_id FROM walk) AND order_id NOT IN (SELECT order_id FROM gone_customer_orders) GROUP BY 2")
+
 
 def _tables(spark: SparkSession, data_dir: str, typed: bool = False) -> dict[str, DataFrame]:
     reader = typed_scan if typed else read_table
@@ -308,3 +331,13 @@ def salesman_unassign(spark: SparkSession, data_dir: str) -> DataFrame:
                     "order_date")
      .write.parquet(f"{out}/customer_orders"))
     return spark.read.parquet(f"{out}/changes")
+
+
+def schema_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete a region, a product category and the customers and employees named by removal calls, with all that hangs on them."""
+    tables = {name: read_table(spark, data_dir, name) for name in ORDER_TABLES}
+    keys = {"regions": spark.range(1, 2).select(F.col("id").alias("region_id")),
+            "products": tables["products"].where("category_id = 5"),
+            "customers": read_calls(spark, data_dir, "remove_customer"),
+            "employees": read_calls(spark, data_dir, "remove_employee")}
+    return delete_rows(tables, keys, run_dir(spark, "schema_cascade_delete"))

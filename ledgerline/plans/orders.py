@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import inventory as inv
 from ledgerline.operators import orders as ops
+from ledgerline.operators.sales import judged_sales
+from ledgerline.session import run_dir
 from ledgerline.sources.calls import read_calls
 from ledgerline.sources.tables import read_table
 
@@ -172,6 +174,44 @@ SELECT warehouse_id, CAST(rank AS INTEGER) AS rank, product_id, quantity FROM (
   FROM inventories) WHERE rank <= 3
 """
 
+PENDING_STOCK_ALLOCATION_SQL = """
+WITH lines AS (SELECT DISTINCT i.order_id, i.item_id, i.product_id, i.quantity, i.unit_price, o.order_date
+               FROM order_items i JOIN customer_orders o ON o.order_id = i.order_id
+               WHERE upper(trim(o.status, ' ')) = 'PENDING'),
+     stock AS (SELECT product_id, greatest(SUM(quantity), 0) AS units FROM inventories GROUP BY product_id),
+     running AS (SELECT l.*, coalesce(units, 0) AS units, greatest(quantity, 0) AS wanted,
+                        SUM(greatest(quantity, 0)) OVER (PARTITION BY l.product_id
+                          ORDER BY order_date, order_id, item_id, quantity, unit_price) AS through
+                 FROM lines l LEFT JOIN stock ON stock.product_id = l.product_id),
+     given AS (SELECT *, least(wanted, greatest(units - (through - wanted), 0)) AS got FROM running)
+SELECT order_id, item_id, product_id, quantity, unit_price, CAST(got AS DECIMAL(8,2)) AS allocated,
+       bool_and(got >= quantity) OVER (PARTITION BY order_id) AS order_complete
+FROM given
+"""
+
+_JUDGED_SALES_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, item_id, product_id, quantity, unit_price FROM order_items),
+     judged AS (SELECT i.*, p.category_id, o.customer_id, o.salesman_id, o.order_date, trim(o.status, ' ') AS stored,
+                       i.quantity * i.unit_price AS revenue, p.standard_cost,
+                       CASE WHEN COUNT(*) OVER (PARTITION BY i.order_id, i.item_id) > 1 THEN 'key_conflict'
+                            WHEN o.order_id IS NULL THEN 'unknown_order'
+                            WHEN p.product_id IS NULL THEN 'unknown_product'
+                            WHEN o.customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown_customer'
+                            WHEN o.salesman_id NOT IN (SELECT employee_id FROM employees) THEN 'unknown_salesman' END AS reason
+                FROM lines i LEFT JOIN customer_orders o ON o.order_id = i.order_id
+                LEFT JOIN products p ON p.product_id = i.product_id)
+"""
+SALES_FACT_BUILD_SQL = _JUDGED_SALES_SQL + """
+SELECT order_id, item_id, product_id, category_id, customer_id, salesman_id, order_date,
+       CASE upper(stored) WHEN 'SHIPPED' THEN 'Shipped' WHEN 'PENDING' THEN 'Pending' WHEN 'CANCELED' THEN 'Canceled'
+                          ELSE stored END AS status,
+       quantity, unit_price, revenue, CAST(revenue - quantity * standard_cost AS DECIMAL(19,4)) AS margin
+FROM judged WHERE reason IS NULL
+"""
+REFUSED_SALES_SQL = _JUDGED_SALES_SQL + """
+SELECT order_id, item_id, product_id, quantity, unit_price, reason FROM judged WHERE reason IS NOT NULL
+"""
+
 
 def _orders(spark, data_dir):
     return read_table(spark, data_dir, "customer_orders")
@@ -290,3 +330,31 @@ def inventory_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with the most units on hand per warehouse."""
     return inv.warehouse_top_products(read_table(spark, data_dir, "inventories"))
+
+
+def pending_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock given to the lines of pending orders, oldest first, and the orders that can ship complete."""
+    allocated = inv.allocate_stock(_orders(spark, data_dir), _items(spark, data_dir), read_table(spark, data_dir, "inventories"))
+    out = run_dir(spark, "pending_stock_allocation")
+    allocated.write.parquet(f"{out}/lines")
+    return inv.mark_complete_orders(spark.read.schema(allocated.schema).parquet(f"{out}/lines"))
+
+
+def store_sales(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the sales facts and the refused item rows under ``path`` and reads both back.
+
+    They are judged and written in one pass: the facts lie in the folder of
+    rows without a reason, refused rows in one folder for each reason.
+    """
+    judged = judged_sales(_orders(spark, data_dir), _items(spark, data_dir), read_table(spark, data_dir, "products"),
+                          read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "employees"))
+    judged.write.partitionBy("reason").parquet(f"{path}/sales")
+    stored = spark.read.schema(judged.schema).parquet(f"{path}/sales")
+    refused = stored.where("reason IS NOT NULL").select("order_id", "item_id", "product_id", "quantity", "unit_price", "reason")
+    return stored.where("reason IS NULL").drop("reason"), refused
+
+
+def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item sold, with its order, category, revenue and margin; rows that break keys or references are kept apart."""
+    facts, _ = store_sales(spark, data_dir, run_dir(spark, "sales_fact_build"))
+    return facts

@@ -17,6 +17,7 @@ from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs
 from ledgerline.streaming.feed import FeedReplay
+from ledgerline.streaming.salary_stats import current_salary_stats, start_salary_stats
 
 # Reference SQL (DuckDB dialect) for the final results. New order ids follow
 # arrival, so that job equals its batch form when the feed arrives in seq order.
@@ -94,3 +95,11 @@ def stream_payroll_changes(spark: SparkSession, data_dir: str, slices: int = 2)
     """All payroll-changing calls applied continuously per employee, every change validated and audited."""
     sink = _replay_changes(spark, data_dir, "stream_payroll_changes", "payroll", jobs.PAYROLL_CHANGES, slices)
     return jobs.current_output(spark, sink, "outcomes")
+
+
+def stream_salary_stats(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
+    """Exact median and modes of salaries at each education level, current after every micro-batch of payroll calls."""
+    payroll = read_table(spark, data_dir, "payroll")
+    sink = _replay(spark, data_dir, "stream_salary_stats", lambda feed, sink, checkpoint: start_salary_stats(
+        spark, feed, payroll, sink, checkpoint), slices)
+    return current_salary_stats(spark, sink)

@@ -8,7 +8,7 @@ reader are driven entirely by these specs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ class ForeignKey:
     column: str
     parent: str
     parent_column: str
+    #: What becomes of a child row when its parent is deleted: 'cascade' or 'set_null'.
+    on_delete: str = "cascade"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ SPECS: dict[str, TableSpec] = {
         key=("order_id",), required=("customer_id", "status", "order_date"),
         widths={"status": 20}, digits={"customer_id": 6, "salesman_id": 6},
         foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),
-                      ForeignKey("salesman_id", "employees", "employee_id"))),
+                      ForeignKey("salesman_id", "employees", "employee_id", on_delete="set_null"))),
     "order_items": TableSpec(
         "order_items", (("order_id", LONG), ("item_id", LONG), ("product_id", LONG),
                         ("quantity", QTY), ("unit_price", QTY)),
@@ -108,6 +110,34 @@ SPECS: dict[str, TableSpec] = {
         key=("id",), widths={"name": 50}),
 }
 
+# The order schema as its INSERT dumps hold it: warehouses have their address in
+# a table of locations, and categories and contacts have tables of their own.
+ORDER_SCHEMA: dict[str, TableSpec] = {spec.name: spec for spec in (
+    SPECS["regions"],
+    SPECS["countries"],
+    TableSpec("locations", (("location_id", LONG), ("address", STR), ("postal_code", STR), ("city", STR), ("state", STR),
+                            ("country_id", STR)),
+              key=("location_id",), required=("address",), widths={"address": 255, "postal_code": 20, "city": 50, "state": 50},
+              foreign_keys=(ForeignKey("country_id", "countries", "country_id"),)),
+    TableSpec("warehouses", (("warehouse_id", LONG), ("warehouse_name", STR), ("location_id", LONG)),
+              key=("warehouse_id",), widths={"warehouse_name": 255}, digits={"location_id": 12},
+              foreign_keys=(ForeignKey("location_id", "locations", "location_id"),)),
+    SPECS["employees"],
+    TableSpec("product_categories", (("category_id", LONG), ("category_name", STR)),
+              key=("category_id",), required=("category_name",), widths={"category_name": 255}),
+    replace(SPECS["products"], foreign_keys=(ForeignKey("category_id", "product_categories", "category_id"),)),
+    SPECS["customers"],
+    TableSpec("contacts", (("contact_id", LONG), ("first_name", STR), ("last_name", STR), ("email", STR), ("phone", STR),
+                           ("customer_id", LONG)),
+              key=("contact_id",), required=("first_name", "last_name", "email"),
+              widths={"first_name": 255, "last_name": 255, "email": 255, "phone": 20},
+              foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),)),
+    replace(SPECS["customer_orders"], name="orders"),
+    replace(SPECS["order_items"], foreign_keys=(ForeignKey("order_id", "orders", "order_id"),
+                                                ForeignKey("product_id", "products", "product_id"))),
+    SPECS["inventories"],
+)}
+
 # Tables in the order a load may check them: parents before children.
 LOAD_ORDER = ("regions", "countries", "warehouses", "products", "inventories", "customers",
               "employees", "customer_orders", "order_items", "payroll", "staff")

@@ -19,6 +19,7 @@ CASES = [
     (plans.team_revenue_rollup, plans.TEAM_REVENUE_ROLLUP_SQL),
     (plans.employee_subtree_removal, plans.EMPLOYEE_SUBTREE_REMOVAL_SQL),
     (plans.salesman_unassign, plans.SALESMAN_UNASSIGN_SQL),
+    (plans.schema_cascade_delete, plans.SCHEMA_CASCADE_DELETE_SQL),
 ]
 
 

@@ -5,11 +5,16 @@ follow arrival, so they equal the batch ids on a feed in seq order.
 """
 
 import os
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerline.operators.payroll_calls import PAYROLL_ROUTINES, apply_payroll_calls
+from ledgerline.operators.stats import salary_modes_by_edlevel
 from ledgerline.plans import changes, streams
+from ledgerline.sources.calls import read_calls
+from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs
 from tests.helpers import assert_same, normalize
 
@@ -81,3 +86,19 @@ def test_payroll_changes_stream_equals_loop(spark, d):
     got_audit = [tuple(r) for r in jobs.current_output(spark, sink, "app_audit").select(
         "seq", "transaction_name", "current_values", "supplied_values").collect()]
     assert normalize(got_audit) == normalize(audit)
+
+
+def test_salary_statistics_equal_those_of_the_final_payroll(spark, tiny_dir, odd_dir):
+    for data_dir, slices in ((tiny_dir, 3), (odd_dir, 2)):
+        calls, payroll = read_calls(spark, data_dir, PAYROLL_ROUTINES), read_table(spark, data_dir, "payroll")
+        _, final, _ = apply_payroll_calls(calls, payroll)
+        expected = {}
+        for row in final.collect():
+            expected.setdefault(row.edlevel, []).append(row.salary)
+        modes = {r.edlevel: r.modes for r in salary_modes_by_edlevel(final).collect()}
+        got = {r.edlevel: r for r in streams.stream_salary_stats(spark, data_dir, slices).collect()}
+        assert got.keys() == expected.keys()
+        for level, salaries in expected.items():
+            known = [s for s in salaries if s is not None]
+            assert (got[level].employees, got[level].modes) == (len(salaries), modes[level])
+            assert got[level].median_salary == (pytest.approx(float(median(known))) if known else None)
