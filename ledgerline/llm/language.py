@@ -143,14 +143,16 @@ def fit_languages(docs: DataFrame, trains: Column, text_col: str = "text", lang_
                   centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on rows where ``trains`` holds and text and language are not null.
 
-    A hash of the id picks about ``texts_per_language`` texts of each language.
+    A hash of the id, or of the text where there is no id, picks about
+    ``texts_per_language`` texts of each language.
     Only the centroids and one count for each n-gram bucket reach the driver.
     """
     ship_python_code()
     rows = docs.where(trains & docs[lang_col].isNotNull()).select(
         docs[id_col].alias("id"), docs[lang_col].alias("lang"), docs[text_col].alias("text"))
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("id", "lang"), F.lit(1_000_000)) < F.lit(1_000_000 * texts_per_language) / F.col("n")
+    named = F.xxhash64("id", "lang", F.when(F.col("id").isNull(), F.col("text")))
+    share = F.pmod(named, F.lit(1_000_000)) < F.lit(1_000_000 * texts_per_language) / F.col("n")
     sample = rows.join(F.broadcast(sizes), "lang").where(share & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sample = stored(sample.mapInPandas(_count_sample, "lang string, counts binary"), "language-sample")
     parts = sample.mapInPandas(_count_texts_with, "n long, texts_with binary").collect()
