@@ -29,7 +29,7 @@ SHARDS = 2
 #: Places of the table that tells when phrases were seen often enough; its size in bytes.
 TABLE = 1 << 24
 #: Bytes of one language that are counted together.
-SLICE = 1 << 22
+SLICE = 1 << 21
 NOT_YET = 255
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -129,7 +129,7 @@ def _by_language(count, since, *options):
     """Runs ``count`` on the texts of one language at a time, about ``SLICE`` bytes together."""
     def run(batches):
         waiting, size = defaultdict(list), defaultdict(int)
-        for batch in batches:
+        for batch in (rows.slice(first, 256) for rows in batches for first in range(0, rows.num_rows, 256)):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 for part in _parts(text):
                     waiting[lang].append(part)
@@ -162,13 +162,14 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
     waiting, step, last = None, 0, shards - 1
     while step <= last:
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        counts = shard.mapInArrow(_by_language(count_step, context.broadcast(Since(since)), step, longest, shards), "counter int, n long, start int")
+        shared = context.broadcast(Since(since))
+        counts = shard.mapInArrow(_by_language(count_step, shared, step, longest, shards), "counter int, n long, start int")
         sums = (counts.unionByName(waiting) if waiting else counts).groupBy("counter").agg(F.sum("n").alias("n"), F.max("start").alias("start"))
         frequent, unfinished = F.col("n") >= least, F.col("start") + shards - 1 > step
         sums = stored(sums.where(frequent | unfinished), "phrase-counters")
         # No more numbers than the table has places.
         places = sums.where(frequent).select(F.col("counter").bitwiseAND(TABLE - 1).alias("place")).distinct().toPandas()["place"]
-        since = since.copy()
+        shared.destroy()
         since[places] = np.minimum(since[places], step)
         if len(places):
             last = min(step + shards, shards * longest - 1)
