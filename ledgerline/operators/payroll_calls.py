@@ -8,13 +8,16 @@ in Arrow batches that carry only the current employee's row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.pay import PAY_RULE_ERROR, pay_values_ok
 from ledgerline.operators.changes import EDUCATION_LEVELS, app_audit_rows, pay_image
 from ledgerline.operators.raises import raise_step, to_decimal
+from ledgerline.operators.stats import median_of_counts
 from ledgerline.session import ship_python_code
 
 PAYROLL_ROUTINES = ("pay_insert", "pay_update", "pay_delete", "update_education_level", "salary")
@@ -81,8 +84,8 @@ def _fold(batches):
         yield folded.astype({"empno": "Int64", "edlevel": "Int32"})
 
 
-def apply_payroll_calls(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Calls of ``PAYROLL_ROUTINES`` -> (outcomes, final rows of the employees known or called, audit rows)."""
+def fold_payroll_calls(calls: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Calls of ``PAYROLL_ROUTINES``, each with its outcome and the employee's row before and after it."""
     ship_python_code()
     stored = payroll.select("empno", F.lit(True).alias("p_known"),
                             *[F.col(c).alias(f"p_{c}") for c in ("edlevel", "salary", "bonus", "comm")])
@@ -90,8 +93,13 @@ def apply_payroll_calls(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame
              .join(stored, "empno", "left").withColumn("p_known", F.coalesce("p_known", F.lit(False))))
     # Calls without an employee do not depend on each other: spread them by seq.
     spread = F.when(F.col("empno").isNull(), F.col("seq"))
-    folded = (keyed.repartition("empno", spread).sortWithinPartitions("empno", "seq")
-              .mapInPandas(_fold, FOLDED).checkpoint())
+    return (keyed.repartition("empno", spread).sortWithinPartitions("empno", "seq")
+            .mapInPandas(_fold, FOLDED).checkpoint())
+
+
+def apply_payroll_calls(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Calls of ``PAYROLL_ROUTINES`` -> (outcomes, final rows of the employees known or called, audit rows)."""
+    folded = fold_payroll_calls(calls, payroll)
     outcomes = folded.select("seq", "routine", "empno", "status",
                              F.when(F.col("status") == "pay_rule", F.lit(PAY_RULE_ERROR)).cast("int").alias("error_code"))
     before = pay_image(F.col("empno"), F.col("old_salary"), F.col("old_bonus"), F.col("old_comm"))
@@ -102,3 +110,67 @@ def apply_payroll_calls(calls: DataFrame, payroll: DataFrame) -> tuple[DataFrame
     called = last.where("row.present").select("empno", *[f"row.{c}" for c in ("edlevel", "salary", "bonus", "comm")])
     final = payroll.select("empno", "edlevel", "salary", "bonus", "comm").join(last, "empno", "left_anti")
     return outcomes, final.unionByName(called), audit
+
+
+def undo_calls(calls: DataFrame, payroll: DataFrame, undone: Column) -> tuple[DataFrame, DataFrame]:
+    """What payroll would be without some of its calls -> (employees who end up different, the restored payroll).
+
+    All other calls are judged anew, since one may have built on an undone
+    change. Only employees with an undone call can differ, so the actual course
+    of events is replayed for these alone. The first result has the actual
+    (old_) and the restored (new_) row, ``difference`` ('removed', 'returned' or
+    'changed') and ``rejudged``, the number of other calls whose outcome differs.
+    """
+    undone = F.coalesce(undone, F.lit(False))
+    touched = calls.where(undone).where("empno IS NOT NULL").select("empno").distinct().checkpoint()
+    was, actual, _ = apply_payroll_calls(calls.join(touched, "empno", "left_semi"), payroll.join(touched, "empno", "left_semi"))
+    now, restored, _ = apply_payroll_calls(calls.where(~undone), payroll)
+    rejudged = (now.join(was.select("seq", F.col("status").alias("_was")), "seq").where("status != _was")
+                .groupBy("empno").agg(F.count("*").alias("rejudged")))
+    row = F.struct("edlevel", "salary", "bonus", "comm")
+    both = actual.select("empno", row.alias("old")).join(
+        restored.join(touched, "empno", "left_semi").select("empno", row.alias("new")), "empno", "full")
+    difference = (F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "returned")
+                  .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    found = both.withColumn("difference", difference).where("difference IS NOT NULL").join(rejudged, "empno", "left")
+    return found.select("empno", "difference", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new")
+                                                 for c in ("edlevel", "salary", "bonus", "comm")],
+                        F.coalesce("rejudged", F.lit(0)).cast("long").alias("rejudged")), restored
+
+
+def salary_trend(calls: DataFrame, payroll: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Payroll at the start of each month from ``first`` to ``last``, and what changed since the month before.
+
+    Only employees whose row changed in a month are looked at again. They leave
+    the count of their old salary and enter that of the new one, and head
+    counts, totals and exact medians are read off these counts.
+    """
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    # A call counts from the first month that begins after it.
+    since = F.add_months(F.trunc("received_at", "month"), 1)
+    events = fold_payroll_calls(calls.where("empno IS NOT NULL"), payroll).where("status = 'applied'").groupBy("empno", since.alias("month_start")).agg(
+        F.max("seq").alias("seq"), F.max_by(F.struct("present", "salary"), "seq").alias("now"))
+    # One row a month for each employee, so these windows stay small. A call with a lower number than an earlier month's is overruled.
+    earlier = Window.partitionBy("empno").orderBy("month_start")
+    events = events.withColumn("_top", F.max("seq").over(earlier.rowsBetween(Window.unboundedPreceding, -1))).where("_top IS NULL OR seq > _top")
+    start = payroll.select("empno", F.struct(F.lit(True).alias("present"), "salary").alias("start"))
+    changed = events.withColumn("before", F.lag("now").over(earlier)).join(start, "empno", "left").withColumn(
+        "before", F.coalesce("before", "start", F.struct(F.lit(False).alias("present"), F.lit(None).cast("decimal(9,2)").alias("salary"))))
+    here, there = F.col("now.present"), F.col("before.present")
+    moves = changed.groupBy("month_start").agg(
+        F.count_if(here & there & (F.col("now.salary") > F.col("before.salary"))).alias("raised"),
+        F.count_if(here & there & (F.col("now.salary") < F.col("before.salary"))).alias("lowered"),
+        F.count_if(here & ~there).alias("joined"), F.count_if(~here & there).alias("departed"))
+    steps = payroll.select(F.lit(first).alias("since"), "salary", F.lit(1).alias("n"))
+    for side, n in (("before", -1), ("now", 1)):
+        steps = steps.unionByName(changed.where(f"{side}.present").select(F.col("month_start").alias("since"), f"{side}.salary", F.lit(n).alias("n")))
+    steps = steps.groupBy("since", "salary").agg(F.sum("n").alias("n"))
+    lasting = steps.select("salary", "n", F.explode(F.filter(months, lambda m: m >= F.col("since"))).alias("month_start"))
+    counts = lasting.groupBy("month_start", "salary").agg(F.sum("n").alias("_c")).where("_c > 0").checkpoint()
+    totals = counts.groupBy("month_start").agg(F.sum("_c").alias("employees"), F.sum(F.col("salary") * F.col("_c")).alias("salary_total"))
+    medians = median_of_counts(counts, "salary", ["month_start"]).withColumnRenamed("median", "median_salary")
+    out = payroll.sparkSession.range(1).select(F.explode(months).alias("month_start")).join(totals, "month_start", "left").join(medians, "month_start", "left").join(moves, "month_start", "left")
+    zero = F.lit(0)
+    return out.select("month_start", F.coalesce("employees", zero).cast("long").alias("employees"),
+                      F.coalesce("salary_total", zero).cast("decimal(19,2)").alias("salary_total"), "median_salary",
+                      *[F.coalesce(c, zero).cast("long").alias(c) for c in ("raised", "lowered", "joined", "departed")])

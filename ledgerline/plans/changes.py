@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import changes as ch
 from ledgerline.operators.history import merge_history, read_history, start_history
+from ledgerline.operators.payroll_calls import PAYROLL_ROUTINES, undo_calls
+from ledgerline.operators.payroll_calls import salary_trend as trend_between
 from ledgerline.operators.raises import apply_rating_raises, payroll_after_raises
 from ledgerline.operators.tables import append_rows
 from ledgerline.schema import SPECS
@@ -294,3 +296,24 @@ def payroll_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     start_history(read_table(spark, data_dir, "payroll"), path)
     merge_history(spark, path, read_calls(spark, data_dir, PAY_ROUTINES))
     return read_history(spark, path).drop("change")
+
+
+def undo_user_changes(spark: SparkSession, data_dir: str, user: str = "clerk07") -> DataFrame:
+    """Employees who would end up different without one user's calls; writes the payroll restored so."""
+    shared_dir(spark)
+    different, restored = undo_calls(read_calls(spark, data_dir, PAYROLL_ROUTINES), read_table(spark, data_dir, "payroll"),
+                                     F.col("user_name") == user)
+    out = run_dir(spark, "undo_user_changes")
+    restored.write.parquet(f"{out}/payroll")
+    return _write_read(spark, different, f"{out}/differences")
+
+
+def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count, salary total, median salary and movements for every month that the call feed covers."""
+    shared_dir(spark)
+    month = F.trunc("received_at", "month")
+    first, last = read_table(spark, data_dir, "call_log").agg(F.min(month), F.add_months(F.max(month), 1)).first()
+    calls, payroll = read_calls(spark, data_dir, PAYROLL_ROUTINES), read_table(spark, data_dir, "payroll")
+    if first is None:
+        return trend_between(calls, payroll, AS_OF_INSTANT.date(), AS_OF_INSTANT.date()).limit(0)
+    return trend_between(calls, payroll, first, last)

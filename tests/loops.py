@@ -149,12 +149,15 @@ def raises(data_dir: str):
     return out
 
 
-def payroll_feed(data_dir: str):
-    """All payroll-changing calls in seq order against one payroll table, each change checked by the pay rule."""
+def payroll_feed(data_dir: str, where: str = "", history: list | None = None):
+    """All payroll-changing calls in seq order against one payroll table, each change checked by the pay rule.
+
+    ``history`` takes each applied call with the employee's row after it.
+    """
     payroll = {r["empno"]: dict(r) for r in rows(data_dir, "SELECT * FROM payroll")}
     outcomes, audit = [], []
     routines = ["pay_insert", "pay_update", "pay_delete", "update_education_level", "salary"]
-    for c in calls(data_dir, routines):
+    for c in calls(data_dir, routines, where):
         e, r = c["empno"], c["routine"]
         p = payroll.get(e) if e is not None else None
         st, before, after_vals, kind = None, None, None, None
@@ -205,6 +208,8 @@ def payroll_feed(data_dir: str):
                     st, kind, before = "applied", "UPDATE", image(e, s, b, m)
                     p.update(salary=ns, bonus=nb, comm=nm)
         outcomes.append((c["seq"], r, e, st, -20001 if st == "pay_rule" else None))
+        if st == "applied" and history is not None:
+            history.append((c["received_at"], c["seq"], e, dict(payroll[e]) if e in payroll else None))
         if kind:
             q = payroll[e]
             audit.append((c["seq"], kind, before, image(e, q["salary"], q["bonus"], q["comm"])))
