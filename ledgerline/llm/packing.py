@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sharing import opened, share
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import SLICE, mix, text_slices
 from ledgerline.session import ship_python_code
@@ -164,11 +165,12 @@ def _parts(text: bytes):
     yield text[at:]
 
 
-def _tokenize(definition, end: int):
+def _tokenize(shared, end: int):
     def run(batches):
         # One thread for each task: Spark runs as many tasks as there are cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = WordTokens(definition.value)
+        # A Python process keeps this object, and the words it has learnt, from task to task.
+        coder = opened(shared)
         random = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             texts = batch["text"].tolist()
@@ -213,12 +215,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     vocabularies of up to 65,536 and else of four.
     """
     ship_python_code()
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    width = WordTokens(tokenizer_json).kind.itemsize
+    coder = WordTokens(tokenizer_json)
+    shared, width = share(docs.sparkSession.sparkContext, coder), coder.kind.itemsize
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     coded = stored(rows.mapInPandas(
-        _tokenize(definition, end), f"id {id_type}, tokens binary, point array<float>, n long"), "document-tokens")
+        _tokenize(shared, end), f"id {id_type}, tokens binary, point array<float>, n long"), "document-tokens")
     steps = np.linspace(0, 1, (1 << BITS) + 1)[1:-1].tolist()
     marks = coded.agg(*[F.percentile_approx(F.col("point")[d], steps, 2000).alias(f"d{d}") for d in range(DIMENSIONS)]).first()
     marks = [np.array(m or [0.0]) for m in marks]

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sharing import opened, share
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import mix
 from ledgerline.session import ship_python_code
@@ -114,17 +114,6 @@ def _parts(text: bytes):
     yield text[at:]
 
 
-class Since:
-    """The table of first steps, small on its way to the tasks; each Python process unpacks it once."""
-
-    def __init__(self, table: np.ndarray):
-        self.packed = zlib.compress(table, 1)
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(self.packed), dtype=np.uint8)
-
-
 def _by_language(count, since, *options):
     """Runs ``count`` on the texts of one language at a time, about ``SLICE`` bytes together."""
     def run(batches):
@@ -135,14 +124,14 @@ def _by_language(count, since, *options):
                     waiting[lang].append(part)
                     size[lang] += len(part) + 1
                     if size[lang] >= SLICE:
-                        yield from count(lang, waiting.pop(lang), since.value.table, *options)
+                        yield from count(lang, waiting.pop(lang), opened(since), *options)
                         del size[lang]
             while sum(size.values()) >= 2 * SLICE:
                 lang = max(size, key=size.get)
-                yield from count(lang, waiting.pop(lang), since.value.table, *options)
+                yield from count(lang, waiting.pop(lang), opened(since), *options)
                 del size[lang]
         for lang, texts in waiting.items():
-            yield from count(lang, texts, since.value.table, *options)
+            yield from count(lang, texts, opened(since), *options)
 
     return run
 
@@ -162,7 +151,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
     waiting, step, last = None, 0, shards - 1
     while step <= last:
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        shared = context.broadcast(Since(since))
+        shared = share(context, since)
         counts = shard.mapInArrow(_by_language(count_step, shared, step, longest, shards), "counter int, n long, start int")
         sums = (counts.unionByName(waiting) if waiting else counts).groupBy("counter").agg(F.sum("n").alias("n"), F.max("start").alias("start"))
         frequent, unfinished = F.col("n") >= least, F.col("start") + shards - 1 > step
@@ -175,7 +164,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
             last = min(step + shards, shards * longest - 1)
         waiting = sums.where(~frequent & unfinished)
         step += 1
-    found = texts.mapInArrow(_by_language(count_frequent, context.broadcast(Since(since)), longest), "lang string, phrase string, words int, n long")
+    found = texts.mapInArrow(_by_language(count_frequent, share(context, since), longest), "lang string, phrase string, words int, n long")
     totals = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(totals.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
 

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sharing import opened, share
 from ledgerline.llm.words import mix
 from ledgerline.session import ship_python_code
 
@@ -339,10 +340,10 @@ def tokens_of(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> C
     length are read whole, a slice at a time, and each row is counted for itself.
     """
     ship_python_code()
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_json))
+    counter = share(docs.sparkSession.sparkContext, TokenCounter(tokenizer_json))
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(counter.value.count(texts.tolist()))
+        return pd.Series(opened(counter).count(texts.tolist()))
 
     return count(docs[text_col])
