@@ -136,6 +136,19 @@ def _by_language(count, since, *options):
     return run
 
 
+def places_of(counters: DataFrame) -> np.ndarray:
+    """The places of the table that some ``counter`` has; they arrive as one bit for each place, however many there are."""
+    # Spark's bitmaps hold numbers from 1 on.
+    number = F.col("counter").bitwiseAND(TABLE - 1).cast("long") + 1
+    blocks = counters.groupBy(F.bitmap_bucket_number(number).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
+    found = [np.zeros(0, dtype=np.int64)]
+    for block, bits in blocks:
+        at = np.flatnonzero(np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little"))
+        found.append(at + (block - 1) * 8 * len(bits))
+    return np.concatenate(found)
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str = "text", lang_col: str = "lang",
                      shards: int = SHARDS) -> DataFrame:
     """Every phrase of up to ``longest`` words that a language's texts hold at least ``least`` times.
@@ -156,8 +169,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text_col: str =
         sums = (counts.unionByName(waiting) if waiting else counts).groupBy("counter").agg(F.sum("n").alias("n"), F.max("start").alias("start"))
         frequent, unfinished = F.col("n") >= least, F.col("start") + shards - 1 > step
         sums = stored(sums.where(frequent | unfinished), "phrase-counters")
-        # No more numbers than the table has places.
-        places = sums.where(frequent).select(F.col("counter").bitwiseAND(TABLE - 1).alias("place")).distinct().toPandas()["place"]
+        places = places_of(sums.where(frequent))
         shared.destroy()
         since[places] = np.minimum(since[places], step)
         if len(places):
