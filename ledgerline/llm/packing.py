@@ -29,6 +29,8 @@ SEQUENCE_LENGTH = 4096
 RANGE_TOKENS, RANGES = 1 << 14, 1 << 14
 #: Words whose tokens a task remembers, in about 25 bytes each; then it begins to learn words anew.
 WORDS = 1 << 20
+#: New words that are encoded together; the tokenizer needs some hundred bytes for each of their letters.
+WORDS_AT_ONCE = 1 << 11
 #: White space at which texts of any length can be cut without changing a token.
 SPACE = re.compile(rb"[ \n]")
 
@@ -90,6 +92,9 @@ class WordTokens:
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word."""
+        return [ids for first in range(0, len(words), WORDS_AT_ONCE) for ids in self._encode_some(words[first:first + WORDS_AT_ONCE])]
+
+    def _encode_some(self, words: list[str]) -> list[np.ndarray]:
         stems, others = {}, []
         for word in words:
             stem = word.rstrip(punctuation)
