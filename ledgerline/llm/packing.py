@@ -228,29 +228,35 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     marks = coded.agg(*[F.percentile_approx(F.col("point")[d], steps, 2000).alias(f"d{d}") for d in range(DIMENSIONS)]).first()
     marks = [np.array(m or [0.0]) for m in marks]
 
+    def places(points: pd.Series) -> np.ndarray:
+        p = np.stack(points.to_list()) if len(points) else np.zeros((0, DIMENSIONS))
+        return hilbert_place(np.stack([np.searchsorted(m, p[:, d]) for d, m in enumerate(marks)], axis=1))
+
     @F.pandas_udf("long")
     def place(points: pd.Series) -> pd.Series:
-        p = np.stack(points.to_list()) if len(points) else np.zeros((0, DIMENSIONS))
-        return pd.Series(hilbert_place(np.stack([np.searchsorted(m, p[:, d]) for d, m in enumerate(marks)], axis=1)))
+        return pd.Series(places(points))
 
     # Ranges end at quantiles. A place with very many documents has several of them, and its documents are dealt out.
-    placed = coded.select("id", "n", "tokens", place("point").alias("place"))
-    ranges = min(RANGES, (placed.agg(F.sum("n")).first()[0] or 0) // RANGE_TOKENS + 1)
+    ranges = min(RANGES, (coded.agg(F.sum("n")).first()[0] or 0) // RANGE_TOKENS + 1)
     steps = np.linspace(0, 1, ranges + 1)[1:-1].tolist() or [1.0]
-    ends = np.array(placed.agg(F.percentile_approx("place", steps, 4 * RANGES)).first()[0] or [0])
+    ends = np.array(coded.select(place("point").alias("place")).agg(F.percentile_approx("place", steps, 4 * RANGES)).first()[0] or [0])
 
-    @F.pandas_udf("int")
-    def range_of(places: pd.Series, dealt: pd.Series) -> pd.Series:
-        first, last = np.searchsorted(ends, places, "left"), np.searchsorted(ends, places, "right")
-        return pd.Series(first + dealt % (last - first + 1))
+    # Place and range come from one function: each further one would keep a Python process more for every task.
+    @F.pandas_udf("place long, stretch int")
+    def lay(points: pd.Series, dealt: pd.Series) -> pd.DataFrame:
+        at = places(points)
+        first, last = np.searchsorted(ends, at, "left"), np.searchsorted(ends, at, "right")
+        return pd.DataFrame({"place": at, "stretch": first + dealt.to_numpy() % (last - first + 1)})
 
-    layout = placed.withColumn("stretch", range_of("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30))))
+    layout = coded.select("id", "n", "tokens", lay("point", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).alias("laid")).select(
+        "id", "n", "tokens", "laid.place", "laid.stretch")
     # No more rows than ranges, so one task can add them up.
     sizes = layout.groupBy("stretch").agg(F.sum("n").alias("size"))
     before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select("stretch", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"))
     inside = Window.partitionBy("stretch").orderBy("place", "id", "n").rowsBetween(Window.unboundedPreceding, 0)
-    laid = (layout.join(F.broadcast(begins), "stretch")
+    # Every range has a size. An inner join would lay the documents out once more, to look for missing ranges.
+    laid = (layout.join(F.broadcast(begins), "stretch", "left")
             .withColumn("at", F.col("begin") + F.sum("n").over(inside) - F.col("n")))
     return laid.select("id", "tokens", "n", "at").mapInPandas(
         _cut(length, width), f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, "

@@ -167,6 +167,16 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_laying_documents_out_takes_one_python_process_for_each_task(spark):
+    from ledgerline.llm.jobs import tokenizer_definition
+
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(50)], DOC)
+    pieces = packing.pack_documents(docs, tokenizer_definition())
+    plan = pieces._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the ranges' sizes and once for the documents.
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_packing_is_gapless_and_exact(spark):
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     rng = random.Random(2)
