@@ -1,17 +1,19 @@
 """Finding benchmark passages, word for word or paraphrased, in documents.
 
-A match leaves out at most a certain share of a passage's words. So it holds
-several of the passage's rarest words, however frequent these are, and only
-stretches of text that hold as many are compared with the passage, by longest
-common subsequence. A near complete match counts on its own; a looser one, as in
-a paraphrase, counts only if the passage's answer, its closing words, is there
-as well.
-
-Each match is scored by latent cosine. Benchmark passages are TF-IDF vectors
-over hashed words, with document frequencies counted over the whole corpus. A
+Candidates come from a latent search. Benchmark passages are TF-IDF vectors over
+hashed words, with document frequencies counted over the whole corpus. A
 randomised singular value decomposition, computed by Spark from partial products
-of the passages, gives their latent directions, and the score is the cosine
-between the passage and the window of the document where it was found.
+of the passages, gives their latent directions, and every window of a document
+is compared with all passages by cosine.
+
+The cosine can miss passages far from the main directions, and long ones. A match
+leaves out at most a certain share of a passage's words, so it holds several of
+its rarest words, however frequent these are. Stretches of text that hold as many
+are candidates too.
+
+Candidates are compared with the passage by longest common subsequence. A near
+complete match counts on its own; a looser one, as in a paraphrase, counts only
+if the passage's answer, its closing words, is there as well.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from ledgerline.session import ship_python_code
 PASSAGES_PER_PASS = 20_000
 RANK = 128
 HALF_WINDOW = 32
+#: Windows are compared with a passage word by word from this latent cosine on.
+LEAST_COSINE = 0.3
 LEAST_COVER = 0.6
 VERBATIM = 0.85
 PARAPHRASE = 0.65
@@ -127,7 +131,30 @@ def latent_directions(passages: DataFrame, terms: np.ndarray, idf: np.ndarray, r
     return np.linalg.qr(thin)[0].astype(np.float32)
 
 
-def _candidates(model: dict, places: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _similar(model: dict, places: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and the half windows from which a window of one or two is near them in latent directions."""
+    numbers, start = np.unique(half, return_index=True)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+    for a in range(0, len(numbers), _BLOCK):
+        # One half window more than the block, as the block's last one may go on there.
+        own = numbers[a:a + _BLOCK + 1]
+        first, last = start[a], start[a + len(own)] if a + len(own) < len(start) else len(places)
+        words = places[first:last]
+        sums = np.add.reduceat(model["basis"][words] * model["idf"][words, None], start[a:a + len(own)] - first, axis=0)
+        follows, products = np.flatnonzero(np.diff(own) == 1), sums @ model["latent"].T
+        near = np.zeros(products.shape, dtype=bool)
+        for wide in (False, True):
+            if wide:
+                sums[follows], products[follows] = sums[follows] + sums[follows + 1], products[follows] + products[follows + 1]
+            length = np.linalg.norm(sums, axis=1, keepdims=True)
+            near |= products >= LEAST_COSINE * (np.maximum(length, LEAST_COVER * model["lengths"]) + 1e-12)
+        near = near[:_BLOCK]
+        window, item = np.nonzero(near)
+        found.append((item, own[window]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _holding_key_words(model: dict, places: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Passages and the half windows around which enough of their key words stand."""
     first, n = model["key_at"][places], np.diff(model["key_at"])[places]
     step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -141,6 +168,11 @@ def _candidates(model: dict, places: np.ndarray, half: np.ndarray) -> tuple[np.n
     return np.divmod(np.unique(line[around >= model["least"][item]]), span)
 
 
+def _candidates(model: dict, places: np.ndarray, half: np.ndarray) -> set[tuple[int, int]]:
+    """(passage, half window) pairs to compare word by word: those near in latent directions, and those that hold its key words."""
+    return {pair for found in (_similar, _holding_key_words) for pair in zip(*(part.tolist() for part in found(model, places, half)))}
+
+
 def _cosine(model: dict, item: int, places: np.ndarray) -> float:
     """A window much shorter than the passage, in telling words, counts as having the rest unlike it."""
     vector = model["idf"][places] @ model["basis"][places]
@@ -165,7 +197,7 @@ def _search(model: dict, texts) -> list[list[tuple]]:
         base = np.concatenate([[0], np.cumsum(np.diff(at) // HALF_WINDOW + 2)])
         half = base[owner] + (hit - at[owner]) // HALF_WINDOW
         found: dict[tuple, tuple] = {}
-        for item, number in zip(*_candidates(model, place[hit], half)):
+        for item, number in sorted(_candidates(model, place[hit], half)):
             text = int(np.searchsorted(base, number, side="right")) - 1
             words = model["words"][item]
             begin = int(at[text]) + int(number - base[text]) * HALF_WINDOW

@@ -213,6 +213,18 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.l.item_id) for r in got} == {(100, 3), (101, 5)}
 
 
+def test_leaks_are_proposed_by_latent_cosine(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, sentence(rng, 40)) for i in range(20)]
+    texts = [(i, " ".join([sentence(rng, 90), edited(rng, text, 4), sentence(rng, 90)])) for i, text in items] + [(99, sentence(rng, 200)), (100, None)]
+    none = np.zeros(0, dtype=np.int64)
+    monkeypatch.setattr(decontamination, "_holding_key_words", lambda *_: (none, none))
+    docs = spark.createDataFrame(texts, DOC)
+    leaks = decontamination.leak_columns(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = docs.select("doc_id", F.explode(F.concat(*leaks)).alias("l")).collect()
+    assert sorted((r.doc_id, r.l.item_id) for r in got) == [(i, i) for i, _ in items]
+
+
 def test_leaks_of_widely_shared_passages(spark):
     rng = random.Random(6)
     items = [(i, sentence(rng, 30)) for i in range(10)]
