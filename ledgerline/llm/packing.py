@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from string import punctuation
+from string import ascii_letters, digits, punctuation
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sharing import opened, share
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import SLICE, mix, text_slices
 from ledgerline.session import ship_python_code
@@ -27,7 +29,7 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 4096
 #: The curve is cut into ranges of about so many tokens, but into no more ranges than this.
 RANGE_TOKENS, RANGES = 1 << 14, 1 << 14
-#: Words whose tokens a task remembers, in about 25 bytes each; then it begins to learn words anew.
+#: Words whose tokens a Python process remembers from task to task, in about 25 bytes each; then it begins to learn words anew.
 WORDS = 1 << 20
 #: New words that are encoded together; the tokenizer needs some hundred bytes for each of their letters.
 WORDS_AT_ONCE = 1 << 11
@@ -65,11 +67,11 @@ def hilbert_place(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 class WordTokens:
     """Token ids of texts as little-endian bytes, two for each id if they fit.
 
-    The tokenizer never joins characters across spaces, so each word is encoded
-    once, found again by a 64-bit hash, and its ids are copied wherever it
-    occurs. The tokenizer ignores case and parts letters from marks, so new
-    words of letters are encoded in lower case and without the marks behind
-    them, all as one text that is cut where a word ends.
+    The tokenizer ignores case, never joins characters across spaces, and parts
+    letters, digits and marks from each other. So texts are cut there, each word
+    is encoded once, found again by a 64-bit hash, and its ids are copied
+    wherever it occurs. New words of letters are encoded as one text that is cut
+    where a word ends.
     """
 
     def __init__(self, definition: str):
@@ -80,6 +82,15 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Two bytes belong together if their classes share a bit. Contractions, added tokens and all that is not ASCII
+        # stay with what stands beside them.
+        self.classes = np.full(256, 7, dtype=np.uint8)
+        for bit, letters in ((0, " \n"), (1, ascii_letters), (2, punctuation), (4, digits)):
+            self.classes[list(letters.encode())] = bit
+        self.classes[[ord(c) for c in {"'", *"".join(added)} if c.isascii() and not c.isalpha() and c not in " \n"]] = 7
+        # Case counts in added tokens, and where a letter and an accent behind it (from U+0300) may become one character.
+        self.case_counts = [b"\xcc", *(token.lower().encode() for token in added)]
         self._forget()
 
     def _forget(self) -> None:
@@ -88,32 +99,21 @@ class WordTokens:
         self.begins, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word."""
         return [ids for first in range(0, len(words), WORDS_AT_ONCE) for ids in self._encode_some(words[first:first + WORDS_AT_ONCE])]
 
     def _encode_some(self, words: list[str]) -> list[np.ndarray]:
-        stems, others = {}, []
-        for word in words:
-            stem = word.rstrip(punctuation)
-            small = stem.lower()
-            if small.isalpha() and "\u03a3" not in stem:
-                stems[word] = small, word[len(stem):]
-            else:
-                others.append(word)
-        marks = list({mark for _, mark in stems.values()})
-        known = dict(zip(marks, self._encode(marks)))
-        new = list({stem for stem, _ in stems.values()})
-        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, dtype=self.kind)
-        stops = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.zeros(0, dtype=np.int64)
-        cut = [ids[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
-        alone = dict(zip(new, cut if len(cut) == len(new) else self._encode(new)))
-        whole = dict(zip(others, self._encode(others)))
-        for word, (stem, mark) in stems.items():
-            whole[word] = np.concatenate([alone[stem], known[mark]]) if mark else alone[stem]
-        return [whole[word] for word in words]
+        # A letter whose small form is a letter and an accent is parted from it.
+        plain = [word.lower().isalpha() for word in words]
+        letters = [word for word, is_plain in zip(words, plain) if is_plain]
+        ids = self._encode([" ".join(letters)])[0]
+        stops = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        cut = iter([ids[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(letters) else self._encode(letters))
+        others = iter(self._encode([word for word, is_plain in zip(words, plain) if not is_plain]))
+        return [next(cut if is_plain else others) for is_plain in plain]
 
     def _learn(self, words: np.ndarray, spelt: list[str]) -> None:
         ids = self.encode_words(spelt)
@@ -125,15 +125,19 @@ class WordTokens:
 
     def _encode_slice(self, texts: list[bytes]) -> list[bytes]:
         data = b"\n".join(texts) + b"\n"
-        letters = np.frombuffer(data, dtype=np.uint8)
-        inside = (letters != 32) & (letters != 10)
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+        small = data.lower()
+        letters = np.frombuffer(data if any(part in small for part in self.case_counts) else small, dtype=np.uint8)
+        classes = self.classes[letters]
+        inside = classes != 0
+        begins = inside.copy()
+        begins[1:] &= (classes[1:] & classes[:-1]) == 0
+        starts, first = np.flatnonzero(begins), np.flatnonzero(begins[inside])
         if not len(starts):
             return [b""] * len(texts)
-        first = np.cumsum(lengths) - lengths
-        place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-        hashes = np.add.reduceat(mix(letters[inside].astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first)
+        letters = letters[inside]
+        lengths = np.diff(first, append=len(letters))
+        place = np.arange(len(letters)) - np.repeat(first, lengths)
+        hashes = np.add.reduceat(mix(letters.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first)
         words, sample, same = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > WORDS:
             self._forget()
@@ -169,21 +173,29 @@ def _parts(text: bytes):
     yield text[at:]
 
 
-def _tokenize(definition, end: int):
+def _points(texts: list[np.ndarray], random: np.ndarray) -> list[list[float]]:
+    """Each text's point: the mean direction of its different tokens, by the logarithm of how often they occur."""
+    text = np.repeat(np.arange(len(texts)), [len(ids) for ids in texts])
+    tokens, n = np.unique(text << 16 | np.concatenate(texts) & 0xFFFF, return_counts=True)
+    weights, vectors = np.log1p(n), random[tokens & 0xFFFF]
+    light, points = weights.astype(np.float32), []
+    ends = np.searchsorted(tokens >> 16, np.arange(len(texts)), "right").tolist()
+    for a, b in zip([0, *ends], ends):
+        points.append((light[a:b] @ vectors[a:b] / np.sqrt(np.square(weights[a:b]).sum())).tolist())
+    return points
+
+
+def _tokenize(shared, end: int):
     def run(batches):
         # One thread for each task: Spark runs as many tasks as there are cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = WordTokens(definition.value)
+        coder = opened(shared)
         random = np.random.default_rng(11).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in text_slices(texts):
                 ids = coder.encode(texts[a:b], end)
-                points = []
-                for code in ids:
-                    own, n = np.unique(np.frombuffer(code, dtype=coder.kind) & 0xFFFF, return_counts=True)
-                    v = np.log1p(n).astype(np.float32) @ random[own]
-                    points.append((v / np.sqrt(np.square(np.log1p(n)).sum())).tolist())
+                points = _points([np.frombuffer(code, dtype=coder.kind) for code in ids], random)
                 yield pd.DataFrame({"id": batch["id"].iloc[a:b].array, "tokens": ids, "point": points,
                                     "n": [len(c) // coder.kind.itemsize for c in ids]})
 
@@ -218,12 +230,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     vocabularies of up to 65,536 and else of four.
     """
     ship_python_code()
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    width = WordTokens(tokenizer_json).kind.itemsize
+    coder = WordTokens(tokenizer_json)
+    shared, width = share(docs.sparkSession.sparkContext, coder), coder.kind.itemsize
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     coded = stored(rows.mapInPandas(
-        _tokenize(definition, end), f"id {id_type}, tokens binary, point array<float>, n long"), "document-tokens")
+        _tokenize(shared, end), f"id {id_type}, tokens binary, point array<float>, n long"), "document-tokens")
     steps = np.linspace(0, 1, (1 << BITS) + 1)[1:-1].tolist()
     marks = coded.agg(*[F.percentile_approx(F.col("point")[d], steps, 2000).alias(f"d{d}") for d in range(DIMENSIONS)]).first()
     marks = [np.array(m or [0.0]) for m in marks]
@@ -265,6 +277,11 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
 
 def ids_checksum(pieces: DataFrame) -> Column:
     """CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
-    # Two bytes of an id become four by adding zeros, which are four digits in hexadecimal text.
-    widened = F.unhex(F.regexp_replace(F.hex("tokens"), "(.{4})", "$10000"))
-    return F.crc32(F.when(F.octet_length("tokens") == 4 * F.col("length"), F.col("tokens")).otherwise(widened))
+    ship_python_code()
+
+    @F.pandas_udf("long")
+    def checksum(tokens: pd.Series, length: pd.Series) -> pd.Series:
+        return pd.Series([crc32(np.frombuffer(ids, dtype=f"<u{len(ids) // n}").astype("<u4")) for ids, n in zip(tokens, length)],
+                         dtype="int64")
+
+    return checksum(pieces["tokens"], pieces["length"])

@@ -177,6 +177,18 @@ def test_laying_documents_out_takes_one_python_process_for_each_task(spark):
     assert plan.count("ArrowEvalPython") == 2
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_neighbours():
+    from ledgerline.llm.jobs import tokenizer_definition
+
+    coder = packing.WordTokens(tokenizer_definition())
+    coder.encode(["Apple apple, APPLE! (apple)7 apple"], 2)
+    assert len(coder.hashes) == len(["apple", ",", "!", "(", ")", "7"])
+    # Case counts in added tokens, and for letters that exist with an accent in one case only.
+    texts = ["<|endoftext|> <|ENDOFTEXT|>", "<|EndOfText|>", "j\u030c J\u030c", "J\u030c j\u030c", "we'll WE'LL .'s 'S x'.y"]
+    for text, found in zip(texts, coder.encode(texts, 2)):
+        assert np.frombuffer(found, dtype=coder.kind).tolist() == [*coder.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_packing_is_gapless_and_exact(spark):
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     rng = random.Random(2)
